@@ -1,22 +1,30 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each job with reference SQL gives the same rows as DuckDB over the same tables.
+
+A job ``name`` in a plans module is paired with that module's ``NAME_SQL`` constant.
+"""
 
 from __future__ import annotations
 
 import pytest
 
-from encore.plans import summaries
+from encore.plans import activity, listening, quality, summaries
 from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
 
-CASES = [
-    ("top_artists", summaries.top_artists, summaries.TOP_ARTISTS_SQL, True),
-    ("top_artists_top_k", summaries.top_artists_top_k, summaries.TOP_ARTISTS_TOP_K_SQL, True),
-    ("user_listening_patterns", summaries.user_listening_patterns, summaries.USER_LISTENING_PATTERNS_SQL, False),
-    ("playlist_analytics", summaries.playlist_analytics, summaries.PLAYLIST_ANALYTICS_SQL, False),
-    ("genre_popularity", summaries.genre_popularity, summaries.GENRE_POPULARITY_SQL, False),
-    ("user_favorite_genres", summaries.user_favorite_genres, summaries.USER_FAVORITE_GENRES_SQL, False),
-    ("artist_songs", summaries.artist_songs, summaries.ARTIST_SONGS_SQL, False),
-    ("replay_genres", summaries.replay_genres, summaries.REPLAY_GENRES_SQL, False),
-]
+MODULES = [summaries, quality, activity, listening]
+ORDERED = {"top_artists"}
+
+
+def _cases():
+    out = []
+    for mod in MODULES:
+        for attr in sorted(vars(mod)):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                out.append(pytest.param(name, getattr(mod, name), getattr(mod, attr), id=name))
+    return out
+
+
+CASES = _cases()
 
 
 @pytest.fixture(scope="module")
@@ -24,11 +32,16 @@ def duck(sf001):
     return duckdb_views(sf001)
 
 
-@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_duckdb(spark, sf001, duck, name, job, sql, ordered):
-    assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duckdb(duck, sql), ordered=ordered)
+@pytest.fixture(scope="module")
+def duck_odd(odd):
+    return duckdb_views(odd)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES)
+def test_matches_duckdb(spark, sf001, duck, name, job, sql):
+    assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duckdb(duck, sql), ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name,job,sql,ordered", CASES[:6], ids=[c[0] for c in CASES[:6]])
-def test_matches_duckdb_on_odd_rows(spark, odd, name, job, sql, ordered):
-    assert_same_rows(rows_of_spark(job(spark, odd)), rows_of_duckdb(duckdb_views(odd), sql), ordered=ordered)
+@pytest.mark.parametrize("name,job,sql", CASES)
+def test_matches_duckdb_on_odd_rows(spark, odd, duck_odd, name, job, sql):
+    assert_same_rows(rows_of_spark(job(spark, odd)), rows_of_duckdb(duck_odd, sql), ordered=name in ORDERED)
