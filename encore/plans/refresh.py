@@ -13,7 +13,6 @@ Nothing is visible to readers before step 4, so a rejected or interrupted run ch
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -124,7 +123,7 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
     """
     run_ts = run_ts or default_run_ts()
     prior = store.snapshot()
-    run_id = store.new_run_id(run_ts)
+    run_id = store.new_run_id()
     run_dir = store.run_path(run_id)
     batch_paths = {name: f"{run_dir}/_batches/{name}" for name in TARGETS_BY_NAME}
     batch_rows = _write_all({name: (b, batch_paths[name]) for name, b in batches_of(raw).items()})
@@ -143,9 +142,9 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
         batch = L.stamp(L.conform(staged[spec.name], spec), run_ts)
         merged[spec.name] = (L.upsert(prior[spec.name], batch, spec.keys), f"{run_dir}/{spec.name}")
     total_rows = _write_all(merged)
-    note = {"run_ts": run_ts.isoformat(), "tables": {n: [batch_rows[n], total_rows[n]] for n in total_rows}}
-    store.commit(run_id, json.dumps(note))
-    log.info("published run %s: %s", run_id, note["tables"])
+    report = {n: [batch_rows[n], total_rows[n]] for n in total_rows}
+    store.commit(run_id, list(total_rows), run_ts, report=report)
+    log.info("published run %s: %s", run_id, report)
     return spark.createDataFrame([(n, batch_rows[n], total_rows[n]) for n in total_rows], REPORT_SCHEMA)
 
 

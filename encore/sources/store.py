@@ -1,10 +1,13 @@
 """A folder of versioned summary runs, published all at once.
 
-Parquet has no transactions across tables, so every run writes all five tables into its own
-new folder ``<root>/runs/<run_id>/`` and becomes visible only when its commit marker is written
-last.  Readers resolve the newest committed run once and read all five tables from it, so they
-see either the old five tables or the new five, never a mix.  A run that stops midway leaves a
-folder without a marker, which readers ignore.  One writer at a time is assumed.
+Parquet has no transactions across tables, so every run writes the tables it changes into its
+own new folder ``<root>/runs/<run_id>/`` and becomes visible only when its commit marker is
+written last.  The marker is a manifest naming, for each of the five tables, the run folder
+that holds its current version (unchanged tables point at an earlier run), plus any state the
+job wants remembered, such as an incremental cutoff.  Readers resolve the newest committed
+manifest once and read all five tables through it, so they see either the old five tables or
+the new five, never a mix.  A run that stops midway leaves a folder without a marker, which
+readers ignore.  One writer at a time is assumed.
 
 Before the first committed run, tables come from an optional seed folder holding
 ``<name>.parquet`` files, or are empty with their declared schema.
@@ -13,6 +16,7 @@ Before the first committed run, tables come from an optional seed folder holding
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,41 +38,57 @@ class SummaryStore:
     def runs_dir(self) -> str:
         return f"{self.root}/runs"
 
+    def run_path(self, run_id: str) -> str:
+        return f"{self.runs_dir}/{run_id}"
+
     def committed_runs(self) -> list[str]:
         """Run ids with a commit marker, oldest first."""
         return [r for r in list_dirs(self.spark, self.runs_dir)
-                if path_exists(self.spark, f"{self.runs_dir}/{r}/{COMMIT_MARKER}")]
+                if path_exists(self.spark, f"{self.run_path(r)}/{COMMIT_MARKER}")]
 
     def current_run(self) -> str | None:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
-    def run_path(self, run_id: str) -> str:
-        return f"{self.runs_dir}/{run_id}"
+    def manifest(self, run_id: str | None = None) -> dict:
+        """The commit manifest of ``run_id`` (default: the newest committed run); empty before any."""
+        run_id = run_id or self.current_run()
+        if run_id is None:
+            return {"tables": {}, "state": {}}
+        return json.loads(read_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}") or "{}")
 
-    def new_run_id(self, run_ts: dt.datetime) -> str:
+    def new_run_id(self) -> str:
         """A run id that sorts after every earlier run started by this writer."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def _read_from(self, run_id: str | None, name: str) -> DataFrame:
+    def _read(self, manifest: dict, name: str) -> DataFrame:
         spec = TARGETS_BY_NAME[name]
-        if run_id is not None:
-            return self.spark.read.schema(spec.schema).parquet(f"{self.run_path(run_id)}/{name}")
+        holder = manifest.get("tables", {}).get(name)
+        if holder is not None:
+            return self.spark.read.schema(spec.schema).parquet(f"{self.run_path(holder)}/{name}")
         if self.seed is not None and path_exists(self.spark, f"{self.seed.rstrip('/')}/{name}.parquet"):
             return read_table(self.spark, self.seed, name)
         return self.spark.createDataFrame([], spec.schema)
 
     def snapshot(self) -> dict[str, DataFrame]:
-        """All five tables from one resolved run (or the seed), keyed by table name."""
-        run_id = self.current_run()
-        return {t.name: self._read_from(run_id, t.name) for t in TARGETS}
+        """All five tables from one resolved manifest (or the seed), keyed by table name."""
+        manifest = self.manifest()
+        return {t.name: self._read(manifest, t.name) for t in TARGETS}
 
     def read(self, name: str) -> DataFrame:
-        return self._read_from(self.current_run(), name)
-
-    def commit(self, run_id: str, note: str) -> None:
-        write_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}", note)
-
-    def commit_note(self, run_id: str) -> str | None:
-        return read_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}")
+        return self._read(self.manifest(), name)
+
+    def state(self) -> dict:
+        """State remembered by the newest committed run."""
+        return self.manifest().get("state", {})
+
+    def commit(self, run_id: str, written: list[str], run_ts: dt.datetime, report: dict | None = None,
+               state: dict | None = None) -> None:
+        """Publish run ``run_id``: tables in ``written`` now live in it, the rest stay where they were."""
+        previous = self.manifest()
+        tables = dict(previous.get("tables", {}))
+        tables.update({name: run_id for name in written})
+        merged_state = {**previous.get("state", {}), **(state or {})}
+        manifest = {"run_ts": run_ts.isoformat(), "tables": tables, "state": merged_state, "report": report or {}}
+        write_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}", json.dumps(manifest))
