@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import activity, listening, quality, summaries
+from encore.plans import activity, graphs, ingest, listening, quality, summaries
 from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
 
-MODULES = [summaries, quality, activity, listening]
+MODULES = [summaries, quality, activity, listening, ingest, graphs]
 ORDERED = {"top_artists"}
 
 
