@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import clean_number, split_genres
 from encore.operators.joins import title_artist_weights, title_genre_weights
+from encore.operators.ranking import share_of_total
 
 # Release years outside this range are treated as unknown.
 FIRST_YEAR, LAST_YEAR = 1900, 2100
@@ -66,11 +67,10 @@ def user_top_genre(replays: DataFrame, songs: DataFrame, artists: DataFrame) ->
 def genre_share_of_plays(replays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each raw genre string's plays, share of all genre-reaching plays, and listeners.
 
-    The total is a window over the per-genre rows, one row per distinct genre string.
+    The per-genre rows are kept and their total is read once as a scalar.
     """
     per_genre = _reach(replays, title_genre_weights(songs, artists), "genres").withColumnRenamed("genres", "genre")
-    total = F.sum("plays").over(Window.partitionBy())
-    return per_genre.select("genre", "plays", (F.col("plays") / total).alias("share"), "listeners")
+    return share_of_total(per_genre, "plays").select("genre", "plays", "share", "listeners")
 
 
 def artist_rank_in_genre(artists: DataFrame) -> DataFrame:
