@@ -127,8 +127,9 @@ def refresh_user_listening(spark: SparkSession, replays: DataFrame, store: Summa
     run_dir = store.run_path(run_id)
     batch.write.mode("errorifexists").parquet(f"{run_dir}/_batches/{spec.name}")
     staged = spark.read.parquet(f"{run_dir}/_batches/{spec.name}")
-    bad = L.conform_violations(staged, spec).limit(5).collect()
-    if bad:
+    violations = L.conform_violations(staged, spec)
+    if violations.count() > 0:
+        bad = violations.limit(5).collect()
         raise LoadRejected(f"run rejected, nothing published: {[tuple(r) for r in bad]}")
     merged = L.upsert(store.snapshot()[spec.name], L.stamp(L.conform(staged, spec), run_ts), spec.keys)
     merged.write.mode("errorifexists").parquet(f"{run_dir}/{spec.name}")

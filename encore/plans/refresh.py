@@ -130,8 +130,9 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
     for name, rows in batch_rows.items():
         log.info("%s batch: %d rows", name, rows)
     staged = {name: spark.read.parquet(path) for name, path in batch_paths.items()}
-    found = problems(staged, prior).limit(20).collect()
-    if found:
+    found_df = problems(staged, prior)
+    if found_df.count() > 0:
+        found = found_df.limit(20).collect()
         remove_own_dir(spark, run_dir)
         detail = "; ".join(f"{r.table_name}({r.key_value!r}, {r.key_value2!r}): {r.problem}" for r in found)
         raise LoadRejected(f"run rejected, nothing published: {detail}")

@@ -30,6 +30,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_dir(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")

@@ -14,10 +14,10 @@ from encore.sources.catalog import read_table
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -55,3 +55,28 @@ def test_favorite_genres_joins_pre_aggregated_replays(spark, sf0001):
 def test_top_k_is_bounded_sort(spark, sf0001):
     plan = _plan(Q.top_artists_top_k(read_table(spark, sf0001, "songs"), 5))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_title_join_is_split_at_run_time(spark, sf01):
+    """With one title dominating the replays, adaptive execution splits its join partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t = {n: read_table(spark, sf01, n) for n in ("user_replays", "songs", "artists")}
+        df = Q.user_favorite_genres(t["user_replays"], t["songs"], t["artists"])
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df, "simple")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
