@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from encore.operators import load as L
 from encore.operators import summaries as Q
+from encore.plans.load_sql import (
+    CONFORM_VIOLATIONS_SQL,
+    FOREIGN_KEY_ORPHANS_SQL,
+    KEY_COLLISIONS_SQL,
+    STALE_SUMMARY_KEYS_SQL,
+    SUMMARY_CHANGE_LOG_SQL,
+)
 from encore.plans.refresh import LoadRejected, RawTables, batches_of, default_run_ts, parent_keys, summaries_of
 from encore.schemas import TARGETS, USER_LISTENING_SUMMARY, TableSpec
 from encore.sources.catalog import read_table
@@ -23,6 +30,12 @@ from encore.sources.workspace import fresh_dir
 
 log = logging.getLogger("encore")
 
+__all__ = [
+    "CONFORM_VIOLATIONS_SQL", "FOREIGN_KEY_ORPHANS_SQL", "KEY_COLLISIONS_SQL", "STALE_SUMMARY_KEYS_SQL",
+    "SUMMARY_CHANGE_LOG_SQL", "conform_violations", "foreign_key_orphans", "incremental_user_listening",
+    "key_collisions", "refresh_user_listening", "stale_summary_keys", "summary_change_log",
+]
+
 
 def _key_columns(spec: TableSpec) -> list[Column]:
     k2 = F.col(spec.keys[1]) if len(spec.keys) > 1 else F.lit(None).cast("string")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from encore.operators import load as L
 from encore.operators import summaries as Q
+from encore.plans.load_sql import REFRESH_SUMMARIES_SQL
 from encore.schemas import TARGETS, TARGETS_BY_NAME, TableSpec
 from encore.sources.catalog import read_table
 from encore.sources.store import SummaryStore
@@ -30,6 +31,13 @@ from encore.sources.workspace import fresh_dir, remove_own_dir
 
 log = logging.getLogger("encore")
 
+__all__ = [
+    "REFRESH_SUMMARIES_SQL", "LoadRejected", "RawTables", "batches_of", "load_artist_summary",
+    "load_genre_popularity_summary", "load_playlist_summary", "load_user_favorite_genres_summary",
+    "load_user_listening_summary", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
+    "summaries_of",
+]
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("batch_rows", T.LongType()),

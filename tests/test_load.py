@@ -159,3 +159,12 @@ def test_conform_violation_reasons(spark):
         ("ok2", None, "avg_songs_per_playlist", "float_range"),
         ("ok2", None, "total_duration", "int_range"),
     ]
+
+
+@pytest.mark.parametrize("table", [t.name for t in schemas.TARGETS])
+def test_load_matches_reference_sql(spark, sf001, table):
+    from encore.plans.load_sql import load_table_sql
+    from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
+    got = getattr(R, f"load_{table}")(spark, sf001, run_ts=T1)
+    expected = rows_of_duckdb(duckdb_views(sf001), load_table_sql(table, T1.strftime("%Y-%m-%d %H:%M:%S")))
+    assert_same_rows(rows_of_spark(got), expected)

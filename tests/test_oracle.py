@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import activity, graphs, ingest, listening, quality, summaries
+from encore.plans import activity, graphs, ingest, listening, load_checks, quality, refresh, summaries
 from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
 
-MODULES = [summaries, quality, activity, listening, ingest, graphs]
+MODULES = [summaries, quality, activity, listening, ingest, graphs, load_checks, refresh]
 ORDERED = {"top_artists"}
 
 
@@ -18,7 +18,7 @@ def _cases():
     out = []
     for mod in MODULES:
         for attr in sorted(vars(mod)):
-            if attr.endswith("_SQL") and not attr.startswith("_"):
+            if attr.endswith("_SQL") and not attr.startswith("_") and attr in getattr(mod, "__all__", [attr]):
                 name = attr[: -len("_SQL")].lower()
                 out.append(pytest.param(name, getattr(mod, name), getattr(mod, attr), id=name))
     return out
