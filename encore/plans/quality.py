@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import quality as ops
+from encore.schemas import RAW_TABLES
 from encore.sources.catalog import read_table
 from encore.sources.workspace import fresh_dir
 
@@ -118,6 +119,29 @@ GROUP BY 1
 """
 
 
+TRY_DOUBLE_SQL = rf"""
+WITH t AS (SELECT raw, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS x FROM ({_MEASURE_TEXTS_SQL}) m)
+SELECT raw,
+       CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(x AS DOUBLE)
+            WHEN regexp_full_match(lower(x), '[+-]?nan') THEN CAST('nan' AS DOUBLE)
+            WHEN regexp_full_match(lower(x), '[+]?inf(inity)?') THEN CAST('inf' AS DOUBLE)
+            WHEN regexp_full_match(lower(x), '-inf(inity)?') THEN CAST('-inf' AS DOUBLE) END AS value
+FROM t
+"""
+
+
+def _profile_sql(table: str, column: str, is_text: bool) -> str:
+    blank = f"COUNT(*) FILTER (WHERE regexp_full_match({column}, '[ \\t\\r\\n]*'))" if is_text else "0"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS row_count, "
+            f"COUNT(*) - COUNT({column}) AS null_count, CAST({blank} AS BIGINT) AS blank_count, "
+            f"COUNT(DISTINCT {column}) AS distinct_count FROM {table}")
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(table, f.name, f.dataType.typeName() == "string")
+    for table, schema in RAW_TABLES.items() for f in schema.fields)
+
+
 def _tables(spark: SparkSession, root: str, names=RAW_MEASURE_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
 
