@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the load: the five filled, de-duplicated batches and what they imply.
+"""The load stated in DuckDB SQL: the five filled, de-duplicated batches and what they imply.
 
 The batches are stated as common table expressions ``b1`` .. ``b5`` (one per target table, in
 load order) over the raw tables, and the prior targets are the summary tables of the same folder.

@@ -162,7 +162,7 @@ def test_conform_violation_reasons(spark):
 
 
 @pytest.mark.parametrize("table", [t.name for t in schemas.TARGETS])
-def test_load_matches_reference_sql(spark, sf001, table):
+def test_load_matches_sql_statement(spark, sf001, table):
     from encore.plans.load_sql import load_table_sql
     from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
     got = getattr(R, f"load_{table}")(spark, sf001, run_ts=T1)

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB over the same tables.
+"""Each job with a DuckDB SQL statement of its result gives the same rows as DuckDB over the same tables.
 
 A job ``name`` in a plans module is paired with that module's ``NAME_SQL`` constant.
 """
