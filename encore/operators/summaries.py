@@ -18,18 +18,22 @@ def top_artists_order() -> list:
     return [F.desc_nulls_last("avg_popularity"), F.asc_nulls_first("artist_name")]
 
 
+def artist_popularity(songs: DataFrame) -> DataFrame:
+    """Per songs.artist_name (null is a group): mean cleaned popularity, distinct titles and albums."""
+    return (songs
+            .groupBy("artist_name")
+            .agg(F.avg(clean_number("popularity")).alias("avg_popularity"),
+                 F.count_distinct("song_title").alias("total_songs"),
+                 F.count_distinct("album_name").alias("total_albums")))
+
+
 def top_artists(songs: DataFrame, limit: int | None = None) -> DataFrame:
     """Artists ranked by the mean cleaned popularity of their song rows.
 
     One row per songs.artist_name (null is a group) with the distinct non-null titles and
     albums.  The artists table is not read.  ``limit`` keeps only the first rows of the ranking.
     """
-    ranked = (songs
-              .groupBy("artist_name")
-              .agg(F.avg(clean_number("popularity")).alias("avg_popularity"),
-                   F.count_distinct("song_title").alias("total_songs"),
-                   F.count_distinct("album_name").alias("total_albums"))
-              .orderBy(*top_artists_order()))
+    ranked = artist_popularity(songs).orderBy(*top_artists_order())
     return ranked.limit(limit) if limit is not None else ranked
 
 

@@ -64,7 +64,7 @@ class RawTables:
 def summaries_of(raw: RawTables) -> dict[str, DataFrame]:
     """The five summaries keyed by target table name."""
     return {
-        "artist_summary": Q.top_artists(raw.songs),
+        "artist_summary": Q.artist_popularity(raw.songs),
         "user_listening_summary": Q.user_listening_patterns(raw.user_replays),
         "playlist_summary": Q.playlist_analytics(raw.playlists),
         "genre_popularity_summary": Q.genre_popularity(raw.artists, raw.songs),

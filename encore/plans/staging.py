@@ -43,7 +43,7 @@ def stage_summaries_csv(spark: SparkSession, root: str, stage_root: str | None =
     raw = RawTables.read(spark, root)
     stage_root = stage_root or fresh_dir(spark, "stage")
     summaries = {
-        "top_artists": Q.top_artists(raw.songs),
+        "top_artists": Q.artist_popularity(raw.songs),
         "user_listening_patterns": Q.user_listening_patterns(raw.user_replays),
         "playlist_analytics": Q.playlist_analytics(raw.playlists),
         "genre_popularity": Q.genre_popularity(raw.artists, raw.songs),

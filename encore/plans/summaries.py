@@ -93,9 +93,12 @@ JOIN artists a ON s.artist_name = a.artist_name
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
-    """Artists ranked by mean cleaned song popularity, staged as CSV and returned in rank order."""
+    """Artists ranked by mean cleaned song popularity, staged as CSV and returned in rank order.
+
+    The staged file holds the unordered aggregate; the ranking order is applied when it is read.
+    """
     songs = read_table(spark, root, "songs")
-    return stage_and_reload(spark, "top_artists", ops.top_artists(songs), schemas.TOP_ARTISTS,
+    return stage_and_reload(spark, "top_artists", ops.artist_popularity(songs), schemas.TOP_ARTISTS,
                             order=ops.top_artists_order())
 
 
