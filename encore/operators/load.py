@@ -29,13 +29,14 @@ def to_target_columns(summary: DataFrame, spec: TableSpec) -> DataFrame:
     return summary.withColumnsRenamed(spec.renames) if spec.renames else summary
 
 
-def _filled_key(c: str) -> Column:
-    return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(MISSING_KEY)).otherwise(F.col(c))
+def _filled_key(c: str, na_tokens: tuple[str, ...] = ()) -> Column:
+    missing = F.col(c).isNull() | F.col(c).isin("", *na_tokens)
+    return F.when(missing, F.lit(MISSING_KEY)).otherwise(F.col(c))
 
 
-def _may_collide(spec: TableSpec) -> Column:
+def _may_collide(spec: TableSpec, na_tokens: tuple[str, ...] = ()) -> Column:
     return reduce(lambda a, b: a | b,
-                  [F.col(k).isNull() | F.col(k).isin("", MISSING_KEY) for k in spec.keys])
+                  [F.col(k).isNull() | F.col(k).isin("", MISSING_KEY, *na_tokens) for k in spec.keys])
 
 
 def batch_order(spec: TableSpec) -> Column:
@@ -54,10 +55,14 @@ def batch_order(spec: TableSpec) -> Column:
     return F.struct(*parts)
 
 
-def fill_missing(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Null or empty keys become '0' and null measures become 0; the load order is kept as ``_order``."""
+def fill_missing(batch: DataFrame, spec: TableSpec, na_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Null or empty keys become '0' and null measures become 0; the load order is kept as ``_order``.
+
+    ``na_tokens`` lists further key texts to treat as missing (for example 'NA' or 'null');
+    by default only null and the empty string are.
+    """
     filled = batch.withColumn("_order", batch_order(spec))
-    filled = filled.withColumns({k: _filled_key(k) for k in spec.keys})
+    filled = filled.withColumns({k: _filled_key(k, na_tokens) for k in spec.keys})
     return filled.fillna(0, subset=list(spec.measures))
 
 
@@ -78,17 +83,17 @@ def dedupe_keys(filled: DataFrame, spec: TableSpec) -> DataFrame:
     return single.unionByName(merged)
 
 
-def prepare_batch(summary: DataFrame, spec: TableSpec) -> DataFrame:
+def prepare_batch(summary: DataFrame, spec: TableSpec, na_tokens: tuple[str, ...] = ()) -> DataFrame:
     """A summary as its target's batch: renamed, filled and one row per filled key (wide types)."""
-    return dedupe_keys(fill_missing(to_target_columns(summary, spec), spec), spec)
+    return dedupe_keys(fill_missing(to_target_columns(summary, spec), spec, na_tokens), spec)
 
 
-def key_collisions(summary: DataFrame, spec: TableSpec) -> DataFrame:
+def key_collisions(summary: DataFrame, spec: TableSpec, na_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Filled keys that more than one summary row maps to, with the number of such rows."""
     renamed = to_target_columns(summary, spec)
     keys = list(spec.keys)
-    return (renamed.where(_may_collide(spec))
-            .select(*[_filled_key(k).alias(k) for k in keys])
+    return (renamed.where(_may_collide(spec, na_tokens))
+            .select(*[_filled_key(k, na_tokens).alias(k) for k in keys])
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("source_rows"))
             .where(F.col("source_rows") > 1))

@@ -153,3 +153,31 @@ def late_replays(replays: DataFrame, threshold_seconds: int = 3600) -> DataFrame
             .agg(F.count(F.lit(1)).alias("total_rows"),
                  F.count_if(F.col("delay") > F.lit(threshold_seconds * 1_000_000)).alias("late_rows"),
                  F.floor(F.max("delay") / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds")))
+
+
+def artist_profile_conflicts(artists: DataFrame) -> DataFrame:
+    """Artist names whose rows disagree on genre list or popularity text (re-scraped profiles).
+
+    Such names count once per row in genre statistics, so their rows weigh each genre group.
+    Null counts as one value of a column; genre_list holds the distinct non-null genre lists.
+    """
+    null_genre = F.max(F.col("genres").isNull().cast("int"))
+    null_pop = F.max(F.col("popularity").isNull().cast("int"))
+    return (artists.where(F.col("artist_name").isNotNull())
+            .groupBy("artist_name")
+            .agg(F.count(F.lit(1)).alias("artist_rows"),
+                 (F.count_distinct("genres") + null_genre).alias("genre_variants"),
+                 (F.count_distinct("popularity") + null_pop).alias("popularity_variants"),
+                 F.array_sort(F.collect_set("genres")).alias("genre_list"))
+            .where((F.col("genre_variants") > 1) | (F.col("popularity_variants") > 1)))
+
+
+def listeners_without_account(users: DataFrame, **activity: DataFrame) -> DataFrame:
+    """Emails active in the given tables (name=DataFrame) that match no users row exactly, with rows."""
+    accounts = users.select("user_email").where(F.col("user_email").isNotNull()).distinct()
+    parts = [df.where(F.col("user_email").isNotNull())
+             .groupBy("user_email").agg(F.count(F.lit(1)).alias("rows"))
+             .join(accounts, "user_email", "left_anti")
+             .select(F.lit(name).alias("table_name"), "user_email", "rows")
+             for name, df in activity.items()]
+    return reduce(DataFrame.unionByName, parts)

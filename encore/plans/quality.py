@@ -142,6 +142,28 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     for table, schema in RAW_TABLES.items() for f in schema.fields)
 
 
+ARTIST_PROFILE_CONFLICTS_SQL = """
+SELECT artist_name, COUNT(*) AS artist_rows,
+       COUNT(DISTINCT genres) + MAX(CASE WHEN genres IS NULL THEN 1 ELSE 0 END) AS genre_variants,
+       COUNT(DISTINCT popularity) + MAX(CASE WHEN popularity IS NULL THEN 1 ELSE 0 END) AS popularity_variants,
+       COALESCE(list_sort(list(DISTINCT genres) FILTER (WHERE genres IS NOT NULL)), []::VARCHAR[]) AS genre_list
+FROM artists WHERE artist_name IS NOT NULL
+GROUP BY artist_name
+HAVING COUNT(DISTINCT genres) + MAX(CASE WHEN genres IS NULL THEN 1 ELSE 0 END) > 1
+    OR COUNT(DISTINCT popularity) + MAX(CASE WHEN popularity IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+LISTENERS_WITHOUT_ACCOUNT_SQL = """
+SELECT 'user_replays' AS table_name, user_email, COUNT(*) AS rows FROM user_replays r
+WHERE user_email IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_email = r.user_email)
+GROUP BY user_email
+UNION ALL
+SELECT 'playlists', user_email, COUNT(*) FROM playlists p
+WHERE user_email IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_email = p.user_email)
+GROUP BY user_email
+"""
+
+
 def _tables(spark: SparkSession, root: str, names=RAW_MEASURE_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
 
@@ -217,3 +239,15 @@ def playlist_name_repeats(spark: SparkSession, root: str) -> DataFrame:
 def late_replays(spark: SparkSession, root: str, threshold_seconds: int = 3600) -> DataFrame:
     """Per day of play: replays landing more than the threshold after they happened."""
     return ops.late_replays(read_table(spark, root, "user_replays"), threshold_seconds)
+
+
+def artist_profile_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Artist names whose rows disagree on genre list or popularity."""
+    return ops.artist_profile_conflicts(read_table(spark, root, "artists"))
+
+
+def listeners_without_account(spark: SparkSession, root: str) -> DataFrame:
+    """Emails in replays or playlists with no users row, which get no country or plan."""
+    return ops.listeners_without_account(read_table(spark, root, "users"),
+                                         user_replays=read_table(spark, root, "user_replays"),
+                                         playlists=read_table(spark, root, "playlists"))

@@ -32,7 +32,7 @@ from encore.sources.workspace import fresh_dir, remove_own_dir
 log = logging.getLogger("encore")
 
 __all__ = [
-    "REFRESH_SUMMARIES_SQL", "LoadRejected", "RawTables", "batches_of", "load_artist_summary",
+    "REFRESH_SUMMARIES_SQL", "LoadRejected", "RawTables", "batches_of", "load_artist_summary", "load_summaries",
     "load_genre_popularity_summary", "load_playlist_summary", "load_user_favorite_genres_summary",
     "load_user_listening_summary", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
     "summaries_of",
@@ -122,19 +122,21 @@ def default_run_ts() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
-            run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
-    """Compute, check and publish all five summary tables in one run; return rows per table.
+def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: SummaryStore,
+                   run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
+    """Check and publish filled batches (keyed by target name) into all five tables at once.
 
-    ``stop_after='batches'`` stages and checks the batches without publishing, leaving an
-    uncommitted run folder that readers ignore.
+    Batches are written into a new run folder and read back, so the checks and the merge see
+    the same rows; any check failure removes that folder and raises ``LoadRejected``.
+    ``stop_after='batches'`` stages and checks without publishing, leaving an uncommitted run
+    folder that readers ignore.  Returns rows written and rows held per table.
     """
     run_ts = run_ts or default_run_ts()
     prior = store.snapshot()
     run_id = store.new_run_id()
     run_dir = store.run_path(run_id)
-    batch_paths = {name: f"{run_dir}/_batches/{name}" for name in TARGETS_BY_NAME}
-    batch_rows = _write_all({name: (b, batch_paths[name]) for name, b in batches_of(raw).items()})
+    batch_paths = {name: f"{run_dir}/_batches/{name}" for name in batches}
+    batch_rows = _write_all({name: (b, batch_paths[name]) for name, b in batches.items()})
     for name, rows in batch_rows.items():
         log.info("%s batch: %d rows", name, rows)
     staged = {name: spark.read.parquet(path) for name, path in batch_paths.items()}
@@ -157,6 +159,12 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
     return spark.createDataFrame([(n, batch_rows[n], total_rows[n]) for n in total_rows], REPORT_SCHEMA)
 
 
+def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
+            run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
+    """Compute the five summaries from ``raw`` and publish them with ``load_summaries``."""
+    return load_summaries(spark, batches_of(raw), store, run_ts, stop_after)
+
+
 def refresh_summaries(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The whole run over a source folder: rows written and rows held per target table.
 

@@ -92,3 +92,9 @@ class SummaryStore:
         merged_state = {**previous.get("state", {}), **(state or {})}
         manifest = {"run_ts": run_ts.isoformat(), "tables": tables, "state": merged_state, "report": report or {}}
         write_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}", json.dumps(manifest))
+
+
+def ensure_table(store: SummaryStore, name: str) -> DataFrame:
+    """The current contents of target ``name``: its published version, its seed, or an empty table
+    with the declared schema.  An existing table is never altered."""
+    return store.read(name)

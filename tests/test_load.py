@@ -168,3 +168,15 @@ def test_load_matches_sql_statement(spark, sf001, table):
     got = getattr(R, f"load_{table}")(spark, sf001, run_ts=T1)
     expected = rows_of_duckdb(duckdb_views(sf001), load_table_sql(table, T1.strftime("%Y-%m-%d %H:%M:%S")))
     assert_same_rows(rows_of_spark(got), expected)
+
+
+def test_extra_missing_tokens_are_opt_in(spark):
+    spec = schemas.USER_LISTENING_SUMMARY
+    summary = spark.createDataFrame(
+        [("NA", 1, 1, 1.0), (None, 2, 2, 2.0), ("a@x", 3, 3, None)],
+        "user_email string, total_plays bigint, unique_songs bigint, avg_duration double")
+    plain = {r.user_email: r.total_plays for r in L.prepare_batch(summary, spec).collect()}
+    assert plain == {"NA": 1, "0": 2, "a@x": 3}
+    tokens = {r.user_email: (r.total_plays, r.avg_duration) for r in L.prepare_batch(summary, spec, ("NA",)).collect()}
+    # 'NA' sorts after null, so in load order it is the later row and wins the collision.
+    assert tokens == {"0": (1, 1.0), "a@x": (3, 0.0)}
