@@ -128,8 +128,9 @@ def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: Su
 
     Batches are written into a new run folder and read back, so the checks and the merge see
     the same rows; any check failure removes that folder and raises ``LoadRejected``.
-    ``stop_after='batches'`` stages and checks without publishing, leaving an uncommitted run
-    folder that readers ignore.  Returns rows written and rows held per table.
+    ``stop_after`` ('batches' or 'tables') ends the run after staging and checking the batches,
+    or after also writing the merged tables, without publishing: the run folder stays
+    uncommitted and readers ignore it.  Returns rows written and rows held per table.
     """
     run_ts = run_ts or default_run_ts()
     prior = store.snapshot()
@@ -153,6 +154,8 @@ def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: Su
         batch = L.stamp(L.conform(staged[spec.name], spec), run_ts)
         merged[spec.name] = (L.upsert(prior[spec.name], batch, spec.keys), f"{run_dir}/{spec.name}")
     total_rows = _write_all(merged)
+    if stop_after == "tables":
+        return spark.createDataFrame([], REPORT_SCHEMA)
     report = {n: [batch_rows[n], total_rows[n]] for n in total_rows}
     store.commit(run_id, list(total_rows), run_ts, report=report)
     log.info("published run %s: %s", run_id, report)
@@ -207,14 +210,21 @@ def load_user_favorite_genres_summary(spark: SparkSession, root: str,
     return _load_and_read(spark, root, "user_favorite_genres_summary", run_ts)
 
 
-def resume_refresh_after_stop(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def resume_refresh_after_stop(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                              stop_after: str = "tables") -> DataFrame:
     """Run the refresh again after an attempt that stopped before publishing.
 
-    The first attempt stages and checks its batches, then stops without a commit marker; the
-    second attempt starts a new run folder, ignores the abandoned one and publishes.  Returns the
-    rows per table of the published run, which equal those of a single uninterrupted run.
+    The first attempt stops after ``stop_after`` ('batches' or 'tables') without a commit
+    marker, so nothing of it is visible.  The second attempt starts a new run folder and
+    publishes; the abandoned folder, made by this job, is then removed.  Returns the rows per
+    table of the published run, which equal those of a single uninterrupted run.
     """
     store = SummaryStore(spark, fresh_dir(spark, "summaries"), seed=root)
     raw = RawTables.read(spark, root)
-    refresh(spark, raw, store, run_ts, stop_after="batches")
-    return refresh(spark, raw, store, run_ts)
+    before = set(store.uncommitted_runs())
+    refresh(spark, raw, store, run_ts, stop_after=stop_after)
+    abandoned = [r for r in store.uncommitted_runs() if r not in before]
+    report = refresh(spark, raw, store, run_ts)
+    for run_id in abandoned:
+        remove_own_dir(spark, store.run_path(run_id))
+    return report

@@ -46,6 +46,11 @@ class SummaryStore:
         return [r for r in list_dirs(self.spark, self.runs_dir)
                 if path_exists(self.spark, f"{self.run_path(r)}/{COMMIT_MARKER}")]
 
+    def uncommitted_runs(self) -> list[str]:
+        """Run folders without a commit marker: runs in progress, stopped or rejected."""
+        committed = set(self.committed_runs())
+        return [r for r in list_dirs(self.spark, self.runs_dir) if r not in committed]
+
     def current_run(self) -> str | None:
         runs = self.committed_runs()
         return runs[-1] if runs else None

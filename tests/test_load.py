@@ -180,3 +180,19 @@ def test_extra_missing_tokens_are_opt_in(spark):
     tokens = {r.user_email: (r.total_plays, r.avg_duration) for r in L.prepare_batch(summary, spec, ("NA",)).collect()}
     # 'NA' sorts after null, so in load order it is the later row and wins the collision.
     assert tokens == {"0": (1, 1.0), "a@x": (3, 0.0)}
+
+
+def test_stopped_after_tables_then_resumed(spark):
+    store = _store(spark)
+    R.refresh(spark, _raw(spark), store, T0)
+    R.refresh(spark, _raw(spark), store, T1, stop_after="tables")
+    assert len(store.uncommitted_runs()) == 1
+    assert {r.last_updated for r in store.read("artist_summary").collect()} == {T0}
+    R.refresh(spark, _raw(spark), store, T1)
+    assert {r.last_updated for r in store.read("artist_summary").collect()} == {T1}
+
+
+def test_resume_job_matches_single_run(spark, sf001):
+    resumed = sorted(tuple(r) for r in R.resume_refresh_after_stop(spark, sf001, run_ts=T1).collect())
+    single = sorted(tuple(r) for r in R.refresh_summaries(spark, sf001, run_ts=T1).collect())
+    assert resumed == single
