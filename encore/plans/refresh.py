@@ -136,6 +136,18 @@ def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: Su
     prior = store.snapshot()
     run_id = store.new_run_id()
     run_dir = store.run_path(run_id)
+    try:
+        return _stage_check_publish(spark, batches, store, prior, run_id, run_ts, stop_after)
+    except BaseException:
+        if run_id not in store.committed_runs():
+            remove_own_dir(spark, run_dir)
+        raise
+
+
+def _stage_check_publish(spark: SparkSession, batches: dict[str, DataFrame], store: SummaryStore,
+                         prior: dict[str, DataFrame], run_id: str, run_ts: dt.datetime,
+                         stop_after: str | None) -> DataFrame:
+    run_dir = store.run_path(run_id)
     batch_paths = {name: f"{run_dir}/_batches/{name}" for name in batches}
     batch_rows = _write_all({name: (b, batch_paths[name]) for name, b in batches.items()})
     for name, rows in batch_rows.items():
@@ -144,7 +156,6 @@ def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: Su
     found_df = problems(staged, prior)
     if found_df.count() > 0:
         found = found_df.limit(20).collect()
-        remove_own_dir(spark, run_dir)
         detail = "; ".join(f"{r.table_name}({r.key_value!r}, {r.key_value2!r}): {r.problem}" for r in found)
         raise LoadRejected(f"run rejected, nothing published: {detail}")
     if stop_after == "batches":
