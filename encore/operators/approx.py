@@ -7,7 +7,7 @@ for the sketch (a union), so the estimate equals sketching the joined rows direc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import clean_number, utc_date
@@ -41,12 +41,33 @@ def approx_daily_active_users(replays: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("plays")))
 
 
+def repeated_sketch(sketch: str, times: str) -> Column:
+    """A KLL sketch of ``times`` copies of the sketched values, built by repeated doubling.
+
+    Merging a sketch with itself doubles every value's count, so the binary digits of
+    ``times`` select which doublings to merge: log2(times) merges instead of ``times`` copies.
+    """
+    w = F.col(times)
+    bits = F.sequence(F.lit(0), F.floor(F.log2(w)).cast("int"))
+    start = F.struct(F.col(sketch).alias("cur"), F.lit(None).cast("binary").alias("acc"))
+
+    def step(state: Column, bit: Column) -> Column:
+        chosen = (F.floor(w / F.pow(F.lit(2.0), bit)) % 2) == 1
+        added = F.when(state["acc"].isNull(), state["cur"]).otherwise(
+            F.kll_sketch_merge_double(state["acc"], state["cur"]))
+        return F.struct(F.kll_sketch_merge_double(state["cur"], state["cur"]).alias("cur"),
+                        F.when(chosen, added).otherwise(state["acc"]).alias("acc"))
+
+    return F.when(w == 1, F.col(sketch)).otherwise(F.aggregate(bits, start, step, lambda state: state["acc"]))
+
+
 def approx_duration_quantiles(replays: DataFrame, songs: DataFrame, artists: DataFrame,
                               quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of cleaned replay duration per raw genre string, with exact counts.
 
-    A KLL sketch of each title's durations is merged into every genre the title reaches, once
-    per (song row, artist row) match, so values carry the same multiplicity as in the join.
+    A KLL sketch of each title's durations is merged into every genre the title reaches, weighted
+    by its number of (song row, artist row) matches, so values carry the same multiplicity as in
+    the join.
     """
     d = clean_number("replay_duration")
     per_title = (replays.where(F.col("song_title").isNotNull())
@@ -54,7 +75,8 @@ def approx_duration_quantiles(replays: DataFrame, songs: DataFrame, artists: Dat
                  .groupBy("song_title")
                  .agg(F.kll_sketch_agg_double("d", QUANTILE_K).alias("sketch"), F.count(F.lit(1)).alias("n")))
     reached = (per_title.join(title_genre_weights(songs, artists), "song_title", "inner")
-               .select("genres", "sketch", "n", F.explode(F.sequence(F.lit(1), F.col("weight"))).alias("_copy")))
+               .select("genres", repeated_sketch("sketch", "weight").alias("sketch"),
+                       (F.col("n") * F.col("weight")).alias("n")))
     merged = (reached.groupBy(F.col("genres").alias("genre"))
               .agg(F.kll_merge_agg_double("sketch", QUANTILE_K).alias("sketch"), F.sum("n").alias("n")))
     names = [f"p{round(q * 100)}" for q in quantiles]

@@ -79,3 +79,15 @@ def test_sample_is_sub_multiset_and_sized(spark, sf001):
     assert all(have[row] >= n for row, n in taken.items())
     again = approx.sample_replays_by_user(spark, sf001, m=20, seed=3)
     assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_repeated_sketch_multiplies_counts(spark):
+    from encore.operators.approx import repeated_sketch
+    values = spark.createDataFrame([(float(i),) for i in range(1, 11)], "d double")
+    sketch = values.agg(F.kll_sketch_agg_double("d").alias("s"))
+    for times in (1, 2, 3, 6, 7, 16):
+        row = (sketch.withColumn("w", F.lit(times))
+               .select(repeated_sketch("s", "w").alias("r"))
+               .select(F.kll_sketch_get_n_double("r").alias("n"),
+                       F.kll_sketch_get_quantile_double("r", F.lit(0.5)).alias("median")).first())
+        assert row.n == 10 * times and row.median == 5.0
