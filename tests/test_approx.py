@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from encore.functions import clean_number, utc_date
@@ -12,9 +14,15 @@ from encore.plans import approx
 from encore.sources.catalog import read_table
 
 
-def test_listeners_per_artist_within_bound(spark, sf001):
-    got = {r.artist_name: (r.listeners_estimate, r.plays) for r in approx.approx_listeners_per_artist(spark, sf001).collect()}
-    replays, songs = read_table(spark, sf001, "user_replays"), read_table(spark, sf001, "songs")
+@pytest.fixture(params=["sf0.01", "odd"])
+def root(request, sf001):
+    import os
+    return os.path.join(os.path.dirname(sf001), request.param)
+
+
+def test_listeners_per_artist_within_bound(spark, root):
+    got = {r.artist_name: (r.listeners_estimate, r.plays) for r in approx.approx_listeners_per_artist(spark, root).collect()}
+    replays, songs = read_table(spark, root, "user_replays"), read_table(spark, root, "songs")
     pairs = replays.join(songs.select("song_title", "artist_name"), "song_title").where(F.col("artist_name").isNotNull())
     exact = {r.artist_name: (r.l, r.p) for r in pairs.groupBy("artist_name")
              .agg(F.count_distinct("user_email").alias("l"), F.count(F.lit(1)).alias("p")).collect()}
@@ -25,9 +33,9 @@ def test_listeners_per_artist_within_bound(spark, sf001):
         assert abs(est - l) <= max(0.05 * l, 2), (name, est, l)
 
 
-def test_daily_active_users_within_bound(spark, sf001):
-    got = {r.play_date: (r.active_users_estimate, r.plays) for r in approx.approx_daily_active_users(spark, sf001).collect()}
-    replays = read_table(spark, sf001, "user_replays").where(F.col("played_at").isNotNull())
+def test_daily_active_users_within_bound(spark, root):
+    got = {r.play_date: (r.active_users_estimate, r.plays) for r in approx.approx_daily_active_users(spark, root).collect()}
+    replays = read_table(spark, root, "user_replays").where(F.col("played_at").isNotNull())
     exact = {r.d: (r.l, r.p) for r in replays.groupBy(utc_date("played_at").alias("d"))
              .agg(F.count_distinct("user_email").alias("l"), F.count(F.lit(1)).alias("p")).collect()}
     assert got.keys() == exact.keys()
@@ -36,9 +44,9 @@ def test_daily_active_users_within_bound(spark, sf001):
         assert plays == p and abs(est - l) <= max(0.03 * l, 2)
 
 
-def test_duration_quantiles_rank_bound(spark, sf001):
-    got = {r.genre: r for r in approx.approx_duration_quantiles(spark, sf001).collect()}
-    t = {n: read_table(spark, sf001, n) for n in ("user_replays", "songs", "artists")}
+def test_duration_quantiles_rank_bound(spark, root):
+    got = {r.genre: r for r in approx.approx_duration_quantiles(spark, root).collect()}
+    t = {n: read_table(spark, root, n) for n in ("user_replays", "songs", "artists")}
     triples = (joins.replay_genres(t["user_replays"], t["songs"], t["artists"])
                .select("genres", clean_number("replay_duration").alias("d")).where(F.col("d").isNotNull()))
     values = {}
@@ -57,18 +65,18 @@ def test_duration_quantiles_rank_bound(spark, sf001):
             assert lo - tol <= target <= hi + tol, (genre, q, est, lo, hi, target)
 
 
-def test_heavy_hitters_exact_counts(spark, sf001):
-    got = {r.song_title: r.plays_estimate for r in approx.approx_heavy_hitter_titles(spark, sf001).collect()}
-    replays = read_table(spark, sf001, "user_replays").where(F.col("song_title").isNotNull())
+def test_heavy_hitters_exact_counts(spark, root):
+    got = {r.song_title: r.plays_estimate for r in approx.approx_heavy_hitter_titles(spark, root).collect()}
+    replays = read_table(spark, root, "user_replays").where(F.col("song_title").isNotNull())
     total = replays.count()
     counts = {r.song_title: r["count"] for r in replays.groupBy("song_title").count().collect()}
     assert {t for t, c in counts.items() if c >= 0.01 * total} <= got.keys()
     assert all(counts[t] >= 0.005 * total and abs(c - counts[t]) <= 0.001 * total for t, c in got.items())
 
 
-def test_sample_is_sub_multiset_and_sized(spark, sf001):
-    sample = approx.sample_replays_by_user(spark, sf001, m=20, seed=3)
-    replays = read_table(spark, sf001, "user_replays")
+def test_sample_is_sub_multiset_and_sized(spark, root):
+    sample = approx.sample_replays_by_user(spark, root, m=20, seed=3)
+    replays = read_table(spark, root, "user_replays")
     per_user = {r.user_email: r["count"] for r in replays.where(F.col("user_email").isNotNull())
                 .groupBy("user_email").count().collect()}
     got = {r.user_email: r["count"] for r in sample.groupBy("user_email").count().collect()}
@@ -77,7 +85,7 @@ def test_sample_is_sub_multiset_and_sized(spark, sf001):
     have = Counter(map(tuple, replays.collect()))
     taken = Counter(map(tuple, sample.collect()))
     assert all(have[row] >= n for row, n in taken.items())
-    again = approx.sample_replays_by_user(spark, sf001, m=20, seed=3)
+    again = approx.sample_replays_by_user(spark, root, m=20, seed=3)
     assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
 
 

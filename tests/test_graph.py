@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from encore.plans import graphs
 from encore.sources.catalog import read_table
@@ -33,7 +34,10 @@ def _weights(reach):
     return w
 
 
-def test_pagerank_matches_power_iteration(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pagerank_matches_power_iteration(spark, sf0001, folder):
+    import os
+    sf0001 = os.path.join(os.path.dirname(sf0001), folder)
     reach = _reach(spark, sf0001)
     nodes = sorted(set().union(*reach.values()))
     idx = {a: i for i, a in enumerate(nodes)}
@@ -43,12 +47,10 @@ def test_pagerank_matches_power_iteration(spark, sf0001):
         m[idx[a], idx[b]] += c
         m[idx[b], idx[a]] += c
     out = m.sum(axis=1)
+    p = np.where(out[:, None] > 0, m / np.where(out > 0, out, 1)[:, None], 1.0 / n)
     s = np.full(n, 1.0 / n)
     for _ in range(1000):
-        flow = np.zeros(n)
-        for i in range(n):
-            flow += s[i] * (m[i] / out[i]) if out[i] > 0 else s[i] / n
-        s = (1 - 0.85) / n + 0.85 * flow
+        s = (1 - 0.85) / n + 0.85 * (s @ p)
     got = {r.artist_name: (r.score, r.rank) for r in graphs.co_listening_artist_rank(spark, sf0001).collect()}
     assert set(got) == set(nodes)
     for a in nodes:
@@ -57,7 +59,10 @@ def test_pagerank_matches_power_iteration(spark, sf0001):
     assert [got[a][1] for a in order] == list(range(1, n + 1))
 
 
-def test_components_match_union_find(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, sf001, folder):
+    import os
+    sf001 = os.path.join(os.path.dirname(sf001), folder)
     reach = _reach(spark, sf001)
     nodes = set().union(*reach.values())
     parent = {a: a for a in nodes}
