@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from encore.sources.stage import read_stage, write_stage
+from encore.sources.stage import read_stage, stage
 from encore.sources.workspace import fresh_dir
 
 log = logging.getLogger("encore")
@@ -19,8 +19,7 @@ def stage_and_reload(spark: SparkSession, name: str, df: DataFrame, schema: T.St
     the summary is not computed a second time.
     """
     root = stage_root or fresh_dir(spark, "stage")
-    path = f"{root}/{name}"
-    rows = write_stage(df, path, name)
+    rows, path = stage(df, f"{root}/{name}", name)
     log.info("%s: %d rows", name, rows)
     staged = read_stage(spark, path, schema)
     return staged.orderBy(*order) if order else staged

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.operators import quality as ops
 from encore.schemas import RAW_TABLES
 from encore.sources.catalog import read_table
+from encore.sources.versions import new_version_path, publish_version
 from encore.sources.workspace import fresh_dir
 
 log = logging.getLogger("encore")
@@ -186,11 +187,12 @@ def try_double(spark: SparkSession, root: str) -> DataFrame:
 def measure_parse_failures(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Measure texts that clean to nothing, per table and column, after quarantining their rows.
 
-    The failing raw rows are written to the quarantine folder (one row each, with the whole
-    row as JSON) and the report is computed from that folder.
+    The failing raw rows are written as a new version of the quarantine table (one row each,
+    with the whole row as JSON) and the report is computed from that version.
     """
-    path = quarantine or fresh_dir(spark, "quarantine") + "/measure_failures"
-    ops.measure_failures(_tables(spark, root)).write.mode("overwrite").parquet(path)
+    path = new_version_path(quarantine or fresh_dir(spark, "quarantine") + "/measure_failures")
+    ops.measure_failures(_tables(spark, root)).write.mode("errorifexists").parquet(path)
+    publish_version(spark, path)
     log.info("quarantined unreadable measures at %s", path)
     return ops.measure_parse_failures(spark.read.parquet(path))
 

@@ -12,7 +12,7 @@ from encore import schemas
 from encore.operators.compare import matched_rows
 from encore.plans.refresh import RawTables
 from encore.operators import summaries as Q
-from encore.sources.stage import read_stage, write_stage
+from encore.sources.stage import read_stage, stage
 from encore.sources.workspace import fresh_dir
 
 log = logging.getLogger("encore")
@@ -25,11 +25,11 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def stage_round_trip(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str) -> tuple:
-    """Write ``df`` as CSV to ``path``, read it back with ``schema`` and count matching rows."""
+def stage_round_trip(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, root: str) -> tuple:
+    """Stage ``df`` as the current CSV file of ``root``, read it back with ``schema``, count matching rows."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = write_stage(df, path, name)
+        written, path = stage(df, root, name)
         back = read_stage(spark, path, schema)
         row = back.agg({"*": "count"}).collect()[0]
         equal = matched_rows(df, back).collect()[0]["rows_equal"]

@@ -1,7 +1,8 @@
 """Landing raw entity files as raw tables, values unchanged.
 
 Each entity's landing files are read with its declared schema (columns outside it are ignored)
-and written as a Parquet table that replaces the previous landing.  Nothing is trimmed,
+and written as a new version of the raw table, which replaces the previous landing for readers
+once it is complete; earlier versions are kept, never deleted.  Nothing is trimmed,
 case-folded, filled, deduplicated or re-typed: text such as '007', 'NA' or '40%' stays text and
 empty strings stay distinct from null.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.schemas import RAW_TABLES
 from encore.sources.stage import READ_OPTIONS
+from encore.sources.versions import latest_version, new_version_path, publish_version
 
 log = logging.getLogger("encore")
 
@@ -34,9 +36,19 @@ def read_landing(spark: SparkSession, entity: str, src: str, fmt: str = "parquet
 
 
 def ingest_raw(spark: SparkSession, entity: str, src: str, dest: str, fmt: str = "parquet") -> DataFrame:
-    """Land ``entity`` files from ``src`` as the raw table at ``dest`` and return the landed table."""
+    """Land ``entity`` files from ``src`` as a new version of the raw table at ``dest``; return it."""
+    version = new_version_path(dest)
     obs = Observation(f"landed_{entity}")
     read_landing(spark, entity, src, fmt).observe(obs, F.count(F.lit(1)).alias("rows")) \
-        .write.mode("overwrite").parquet(dest)
-    log.info("landed %s: %d rows at %s", entity, int(obs.get["rows"]), dest)
-    return spark.read.schema(RAW_TABLES[entity]).parquet(dest)
+        .write.mode("errorifexists").parquet(version)
+    publish_version(spark, version)
+    log.info("landed %s: %d rows at %s", entity, int(obs.get["rows"]), version)
+    return spark.read.schema(RAW_TABLES[entity]).parquet(version)
+
+
+def read_landed(spark: SparkSession, entity: str, dest: str) -> DataFrame:
+    """The current raw table at ``dest``: its newest complete landing."""
+    version = latest_version(spark, dest)
+    if version is None:
+        return spark.createDataFrame([], RAW_TABLES[entity])
+    return spark.read.schema(RAW_TABLES[entity]).parquet(version)

@@ -85,7 +85,7 @@ def export_summaries(spark: SparkSession, batches: dict[str, DataFrame], url: st
     staging = {name: f"{name}_stage_{tag}" for name in batches}
 
     def stage(name: str) -> None:
-        batches[name].write.mode("overwrite").jdbc(url, staging[name], properties=properties)
+        batches[name].write.mode("errorifexists").jdbc(url, staging[name], properties=properties)
 
     with ThreadPoolExecutor(max_workers=len(batches)) as pool:
         list(pool.map(stage, batches))

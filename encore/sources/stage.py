@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.sources.versions import latest_version, new_version_path, publish_version
+
 log = logging.getLogger("encore")
 
 # Marker written for a null value; the empty string stays a quoted empty field.
@@ -35,18 +37,37 @@ READ_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAI
 
 
 def write_stage(df: DataFrame, path: str, name: str | None = None) -> int:
-    """Write ``df`` as CSV with a header into ``path``, replacing earlier files; return its rows.
+    """Write ``df`` as CSV with a header into the new folder ``path``; return its rows.
 
     The row count is observed during the write itself, so no second pass over the data runs.
     """
     obs = Observation(f"stage_{name or 'rows'}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    observed.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     rows = int(obs.get["rows"])
     log.info("staged %s: %d rows at %s", name or path, rows, path)
     return rows
 
 
+def stage(df: DataFrame, root: str, name: str | None = None) -> tuple[int, str]:
+    """Stage ``df`` as the new current CSV file of staging folder ``root``; return (rows, version path).
+
+    The new version replaces the earlier staged file for readers; the earlier one is kept.
+    """
+    version = new_version_path(root)
+    rows = write_stage(df, version, name)
+    publish_version(df.sparkSession, version)
+    return rows, version
+
+
 def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a staged CSV folder with its declared schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def read_current_stage(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Read the current staged file of staging folder ``root``."""
+    version = latest_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return read_stage(spark, version, schema)

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.plans import ingest, staging
-from encore.sources.ingest import ingest_raw
-from encore.sources.stage import read_stage, write_stage
+from encore.sources.ingest import ingest_raw, read_landed
+from encore.sources.stage import read_current_stage, read_stage, stage, write_stage
 from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
 
 # Awkward keys made up for the test: null, empty, look-alikes of null and numbers, spaces,
@@ -25,8 +25,16 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert write_stage(df, path, "t") == len(rows)
     back = read_stage(spark, path, schema).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
-    write_stage(df.limit(2), path, "t")
-    assert read_stage(spark, path, schema).count() == 2
+
+
+def test_restaging_replaces_the_current_file_without_deleting(spark):
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    root = tempfile.mkdtemp(prefix="stage-") + "/t"
+    first_rows, first = stage(spark.createDataFrame([(k,) for k in AWKWARD], schema), root, "t")
+    second_rows, second = stage(spark.createDataFrame([("a",), ("b",)], schema), root, "t")
+    assert (first_rows, second_rows) == (len(AWKWARD), 2)
+    assert read_current_stage(spark, root, schema).count() == 2
+    assert read_stage(spark, first, schema).count() == len(AWKWARD)
 
 
 def test_stage_summaries_report(spark, sf001):
@@ -45,6 +53,8 @@ def test_ingest_keeps_values_and_ignores_extra_columns(spark):
     landed = ingest_raw(spark, "songs", src, dest, fmt="json")
     assert landed.columns == schemas.SONGS.names
     assert sorted(map(tuple, landed.collect()), key=repr) == sorted([r[:4] for r in rows], key=repr)
+    ingest_raw(spark, "songs", src, dest, fmt="json")
+    assert read_landed(spark, "songs", dest).count() == len(rows)
 
 
 def test_ingest_jobs_match_source_tables(spark, sf001):
