@@ -1,8 +1,7 @@
 """Steps that turn a summary into rows of its keyed target table.
 
 fill -> dedupe -> check -> narrow -> stamp -> upsert, plus the foreign-key check.  Missing keys
-are stored as '0', so null, '' and a real '0' key can collide; only those rows are regrouped,
-the rest of the batch is already one row per key and passes through without a shuffle.
+are stored as '0', so null, '' and a real '0' key can collide and are resolved in load order.
 """
 
 from __future__ import annotations
@@ -59,28 +58,25 @@ def fill_missing(batch: DataFrame, spec: TableSpec, na_tokens: tuple[str, ...] =
     """Null or empty keys become '0' and null measures become 0; the load order is kept as ``_order``.
 
     ``na_tokens`` lists further key texts to treat as missing (for example 'NA' or 'null');
-    by default only null and the empty string are.
+    by default only null and the empty string are.  One projection, evaluated in a single pass.
     """
-    filled = batch.withColumn("_order", batch_order(spec))
-    filled = filled.withColumns({k: _filled_key(k, na_tokens) for k in spec.keys})
-    return filled.fillna(0, subset=list(spec.measures))
+    measures = {m: F.coalesce(F.col(m), F.lit(0).cast(batch.schema[m].dataType)).alias(m) for m in spec.measures}
+    return batch.select(*[_filled_key(k, na_tokens).alias(k) for k in spec.keys],
+                        *measures.values(), batch_order(spec).alias("_order"))
 
 
 def dedupe_keys(filled: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per filled key: among rows whose filled keys coincide, the last in load order wins.
 
-    Only keys that filling can merge ('0', '' or null before filling) are regrouped; every
-    other key already holds exactly one row and is passed through unchanged.
+    A single aggregation by the filled keys (one shuffle of the summary-sized batch, combined
+    inside each task first).  Splitting off the few keys that filling can merge would instead
+    make Spark compute the summary twice, once per branch, from the raw tables.
     """
     keys = list(spec.keys)
     measures = list(spec.measures)
-    zero = reduce(lambda a, b: a | b, [F.col(k) == MISSING_KEY for k in keys])
-    single = filled.where(~zero).select(*keys, *measures)
-    merged = (filled.where(zero)
-              .groupBy(*keys)
-              .agg(F.max_by(F.struct(*measures), "_order").alias("_winner"))
-              .select(*keys, *[F.col(f"_winner.{m}").alias(m) for m in measures]))
-    return single.unionByName(merged)
+    return (filled.groupBy(*keys)
+            .agg(F.max_by(F.struct(*measures), "_order").alias("_winner"))
+            .select(*keys, *[F.col(f"_winner.{m}").alias(m) for m in measures]))
 
 
 def prepare_batch(summary: DataFrame, spec: TableSpec, na_tokens: tuple[str, ...] = ()) -> DataFrame:
@@ -130,12 +126,17 @@ def conform_violations(batch: DataFrame, spec: TableSpec) -> DataFrame:
 
 def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Narrow a checked batch to the target types: counts to int, sums rounded half away from zero."""
-    cols = {}
-    for c in spec.int_columns:
-        cols[c] = (_rounded(c) if c in spec.rounded else F.col(c)).cast("int")
-    for c in spec.float_columns:
-        cols[c] = F.col(c).cast("float")
-    return batch.withColumns(cols)
+    cols = []
+    for f in spec.schema.fields:
+        if f.name == "last_updated":
+            continue
+        if f.name in spec.int_columns:
+            cols.append((_rounded(f.name) if f.name in spec.rounded else F.col(f.name)).cast("int").alias(f.name))
+        elif f.name in spec.float_columns:
+            cols.append(F.col(f.name).cast("float").alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return batch.select(*cols)
 
 
 def stamp(df: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -152,7 +152,7 @@ def _stage_check_publish(spark: SparkSession, batches: dict[str, DataFrame], sto
     batch_rows = _write_all({name: (b, batch_paths[name]) for name, b in batches.items()})
     for name, rows in batch_rows.items():
         log.info("%s batch: %d rows", name, rows)
-    staged = {name: spark.read.parquet(path) for name, path in batch_paths.items()}
+    staged = {name: spark.read.schema(batches[name].schema).parquet(path) for name, path in batch_paths.items()}
     found_df = problems(staged, prior)
     if found_df.count() > 0:
         found = found_df.limit(20).collect()
