@@ -196,3 +196,21 @@ def test_resume_job_matches_single_run(spark, sf001):
     resumed = sorted(tuple(r) for r in R.resume_refresh_after_stop(spark, sf001, run_ts=T1).collect())
     single = sorted(tuple(r) for r in R.refresh_summaries(spark, sf001, run_ts=T1).collect())
     assert resumed == single
+
+
+def test_incremental_listener_refresh(spark, sf001):
+    from encore.plans import load_checks
+    from encore.sources.catalog import read_table
+    early = dt.datetime(2000, 1, 1)
+    full = sorted(map(tuple, R.load_user_listening_summary(spark, sf001, run_ts=T1).collect()), key=repr)
+    inc = sorted(map(tuple, load_checks.incremental_user_listening(spark, sf001, since_ts=early, run_ts=T1).collect()),
+                 key=repr)
+    assert inc == full
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="store-"), seed=sf001)
+    replays = read_table(spark, sf001, "user_replays")
+    first = load_checks.refresh_user_listening(spark, replays, store, run_ts=T0)
+    assert {r.last_updated for r in first.collect()} >= {T0}
+    cutoff = store.state()[load_checks.CUTOFF_STATE]
+    again = load_checks.refresh_user_listening(spark, replays, store, run_ts=T1)
+    assert store.state()[load_checks.CUTOFF_STATE] == cutoff
+    assert T1 not in {r.last_updated for r in again.collect()}
