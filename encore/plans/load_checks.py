@@ -21,6 +21,7 @@ from encore.plans.load_sql import (
     KEY_COLLISIONS_SQL,
     STALE_SUMMARY_KEYS_SQL,
     SUMMARY_CHANGE_LOG_SQL,
+    SUMMARY_VALUE_DRIFT_SQL,
 )
 from encore.plans.refresh import LoadRejected, RawTables, batches_of, default_run_ts, parent_keys, summaries_of
 from encore.schemas import TARGETS, USER_LISTENING_SUMMARY, TableSpec
@@ -32,8 +33,8 @@ log = logging.getLogger("encore")
 
 __all__ = [
     "CONFORM_VIOLATIONS_SQL", "FOREIGN_KEY_ORPHANS_SQL", "KEY_COLLISIONS_SQL", "STALE_SUMMARY_KEYS_SQL",
-    "SUMMARY_CHANGE_LOG_SQL", "conform_violations", "foreign_key_orphans", "incremental_user_listening",
-    "key_collisions", "refresh_user_listening", "stale_summary_keys", "summary_change_log",
+    "SUMMARY_CHANGE_LOG_SQL", "SUMMARY_VALUE_DRIFT_SQL", "conform_violations", "foreign_key_orphans", "incremental_user_listening",
+    "key_collisions", "refresh_user_listening", "stale_summary_keys", "summary_change_log", "summary_value_drift",
 ]
 
 
@@ -101,6 +102,29 @@ def summary_change_log(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def summary_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    """For keys both stored and in this run's batch: every measure whose stored value would change.
+
+    Values are compared as stored (after narrowing) and reported as doubles, old and new.
+    """
+    batches = batches_of(RawTables.read(spark, root))
+    prior = _prior(spark, root)
+    parts = []
+    for spec in TARGETS:
+        keys = list(spec.keys)
+        new = L.conform(batches[spec.name], spec).select(*keys, *[F.col(m).alias(f"_new_{m}") for m in spec.measures])
+        old = prior[spec.name].select(*keys, *[F.col(m).alias(f"_old_{m}") for m in spec.measures])
+        changes = F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(f"_old_{m}").cast("double").alias("old_value"),
+                                     F.col(f"_new_{m}").cast("double").alias("new_value"))
+                            for m in spec.measures])
+        drift = (new.join(old, keys, "inner")
+                 .select(*_key_columns(spec), F.explode(changes).alias("c"))
+                 .where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value"))))
+        parts.append(drift.select(F.lit(spec.name).alias("table_name"), "key_value", "key_value2",
+                                  "c.column_name", "c.old_value", "c.new_value"))
+    return _union(parts)
+
+
 def stale_summary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Prior target rows that this run does not touch, with their unchanged timestamp."""
     batches = batches_of(RawTables.read(spark, root))

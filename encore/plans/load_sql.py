@@ -207,6 +207,30 @@ SELECT table_name, key_value, key_value2,
 FROM c
 """
 
+def _drift(table: str, n: str, keys: list[str], measures: list[str]) -> str:
+    k2 = f"n.{keys[1]}" if len(keys) > 1 else "CAST(NULL AS VARCHAR)"
+    on = " AND ".join(f"n.{k} = p.{k}" for k in keys)
+    rows = ", ".join(f"{{'c': '{m}', 'o': CAST(p.{m} AS DOUBLE), 'v': CAST(n.{m} AS DOUBLE)}}" for m in measures)
+    return (f"SELECT '{table}' AS table_name, n.{keys[0]} AS key_value, {k2} AS key_value2, unnest([{rows}]) AS x "
+            f"FROM {n} n JOIN {table} p ON {on}")
+
+
+SUMMARY_VALUE_DRIFT_SQL = f"""
+WITH {BATCHES_SQL}, {NARROWED_SQL},
+d AS (
+  {_drift('artist_summary', 'n1', ['artist_name'], ['popularity_score', 'total_songs', 'total_albums'])}
+  UNION ALL {_drift('user_listening_summary', 'n2', ['user_email'], ['total_plays', 'unique_songs', 'avg_duration'])}
+  UNION ALL {_drift('playlist_summary', 'n3', ['user_email'],
+                    ['total_playlists', 'avg_songs_per_playlist', 'total_duration'])}
+  UNION ALL {_drift('genre_popularity_summary', 'n4', ['genre'],
+                    ['total_songs', 'total_artists', 'avg_song_popularity', 'avg_artist_popularity'])}
+  UNION ALL {_drift('user_favorite_genres_summary', 'n5', ['user_email', 'genre'],
+                    ['play_count', 'avg_listen_duration'])}
+)
+SELECT table_name, key_value, key_value2, x.c AS column_name, x.o AS old_value, x.v AS new_value
+FROM d WHERE x.o IS DISTINCT FROM x.v
+"""
+
 STALE_SUMMARY_KEYS_SQL = f"""
 WITH {BATCHES_SQL}
 SELECT 'artist_summary' AS table_name, artist_name AS key_value, CAST(NULL AS VARCHAR) AS key_value2, last_updated
