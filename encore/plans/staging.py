@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,10 @@ def stage_round_trip(spark: SparkSession, name: str, df: DataFrame, schema: T.St
 
 
 def stage_summaries_csv(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
-    """Stage each summary as CSV with a header in its own folder and report the round trip."""
+    """Stage each summary as CSV with a header in its own folder and report the round trip.
+
+    The five round trips are independent and run as concurrent Spark jobs.
+    """
     raw = RawTables.read(spark, root)
     stage_root = stage_root or fresh_dir(spark, "stage")
     summaries = {
@@ -49,6 +53,7 @@ def stage_summaries_csv(spark: SparkSession, root: str, stage_root: str | None =
         "genre_popularity": Q.genre_popularity(raw.artists, raw.songs),
         "user_favorite_genres": Q.user_favorite_genres(raw.user_replays, raw.songs, raw.artists),
     }
-    rows = [stage_round_trip(spark, name, df, schemas.SUMMARY_SCHEMAS[name], f"{stage_root}/{name}")
-            for name, df in summaries.items()]
+    with ThreadPoolExecutor(max_workers=len(summaries)) as pool:
+        rows = list(pool.map(lambda item: stage_round_trip(spark, item[0], item[1], schemas.SUMMARY_SCHEMAS[item[0]],
+                                                           f"{stage_root}/{item[0]}"), summaries.items()))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
