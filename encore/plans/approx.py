@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,12 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_hitter_titles(spark: SparkSession, root: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Titles holding at least ``share`` of all replays with a title, with their play counts.
 
-    Counts are exact (a partial aggregation per title); the total is one scalar count.
+    Counts are exact (a partial aggregation per title); the total is read once as a scalar from
+    the per-title counts, which are kept so the replays are scanned only once.
     """
-    replays = read_table(spark, root, "user_replays")
-    total = replays.where(F.col("song_title").isNotNull()).count()
-    return ops.title_play_counts(replays).where(F.col("plays_estimate") >= F.lit(share * total))
+    per_title = ops.title_play_counts(read_table(spark, root, "user_replays")).persist(StorageLevel.MEMORY_AND_DISK)
+    total = per_title.agg(F.sum("plays_estimate")).first()[0] or 0
+    return per_title.where(F.col("plays_estimate") >= F.lit(share * total))
 
 
 def sample_replays_by_user(spark: SparkSession, root: str, m: int = 20, seed: int = 7) -> DataFrame:
