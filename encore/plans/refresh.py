@@ -119,7 +119,8 @@ def _write_all(jobs: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
 
 
 def default_run_ts() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The run timestamp when none is given: now, as a time-zone-aware UTC instant."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: SummaryStore,
