@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m encore <job> <source_root> [--output PATH] [--format parquet|csv] [--show N]
+                     [--store-root PATH] [--stage-root PATH]
 
 Without --output the first rows are printed.  ``python -m encore --list`` names every job.
 """
@@ -23,6 +24,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--store-root", help="summary store for load jobs (runs accumulate there)")
+    parser.add_argument("--stage-root", help="staging folder for jobs that stage CSV files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -32,7 +35,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing source_root; use --list")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.source_root)
+    job = JOBS[args.job]
+    accepted = job.__code__.co_varnames[:job.__code__.co_argcount]
+    options = {k: v for k, v in (("store_root", args.store_root), ("stage_root", args.stage_root))
+               if v is not None and k in accepted}
+    result = job(spark, args.source_root, **options)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -180,7 +180,10 @@ def refresh_user_listening(spark: SparkSession, replays: DataFrame, store: Summa
 
 
 def incremental_user_listening(spark: SparkSession, root: str, since_ts: dt.datetime | None = None,
-                               run_ts: dt.datetime | None = None) -> DataFrame:
-    """The listener summary after refreshing only listeners with replays landed after ``since_ts``."""
-    store = SummaryStore(spark, fresh_dir(spark, "summaries"), seed=root)
+                               run_ts: dt.datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """The listener summary after refreshing only listeners with replays landed after ``since_ts``.
+
+    With a persistent ``store_root`` the cutoff is remembered there between runs.
+    """
+    store = SummaryStore(spark, store_root or fresh_dir(spark, "summaries"), seed=root)
     return refresh_user_listening(spark, read_table(spark, root, "user_replays"), store, since_ts, run_ts)

@@ -180,50 +180,63 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
     return load_summaries(spark, batches_of(raw), store, run_ts, stop_after)
 
 
-def refresh_summaries(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def _store(spark: SparkSession, root: str, store_root: str | None) -> SummaryStore:
+    """The summary store at ``store_root``, or a new one under the shared working folder.
+
+    Before its first published run a store starts from the summary tables found in ``root``.
+    """
+    return SummaryStore(spark, store_root or fresh_dir(spark, "summaries"), seed=root)
+
+
+def refresh_summaries(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                      store_root: str | None = None) -> DataFrame:
     """The whole run over a source folder: rows written and rows held per target table.
 
-    The targets' prior contents are the summary tables found in ``root``; the run publishes
-    into a new summary store under the shared working folder.
+    Publishes into the summary store at ``store_root`` (runs accumulate there: each merges into
+    the tables the previous one published), or into a new store when none is given.
     """
-    store = SummaryStore(spark, fresh_dir(spark, "summaries"), seed=root)
-    return refresh(spark, RawTables.read(spark, root), store, run_ts)
+    return refresh(spark, RawTables.read(spark, root), _store(spark, root, store_root), run_ts)
 
 
-def _load_and_read(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None) -> DataFrame:
-    store = SummaryStore(spark, fresh_dir(spark, "summaries"), seed=root)
+def _load_and_read(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None,
+                   store_root: str | None) -> DataFrame:
+    store = _store(spark, root, store_root)
     refresh(spark, RawTables.read(spark, root), store, run_ts)
     return store.read(name)
 
 
-def load_artist_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_artist_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                        store_root: str | None = None) -> DataFrame:
     """artist_summary after a full refresh: this run's artist ranking merged by artist name."""
-    return _load_and_read(spark, root, "artist_summary", run_ts)
+    return _load_and_read(spark, root, "artist_summary", run_ts, store_root)
 
 
-def load_user_listening_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_user_listening_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                                store_root: str | None = None) -> DataFrame:
     """user_listening_summary after a full refresh: per-listener replay totals merged by email."""
-    return _load_and_read(spark, root, "user_listening_summary", run_ts)
+    return _load_and_read(spark, root, "user_listening_summary", run_ts, store_root)
 
 
-def load_playlist_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_playlist_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                          store_root: str | None = None) -> DataFrame:
     """playlist_summary after a full refresh: per-listener playlist totals merged by email."""
-    return _load_and_read(spark, root, "playlist_summary", run_ts)
+    return _load_and_read(spark, root, "playlist_summary", run_ts, store_root)
 
 
-def load_genre_popularity_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_genre_popularity_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                                  store_root: str | None = None) -> DataFrame:
     """genre_popularity_summary after a full refresh: per-genre-string popularity merged by genre."""
-    return _load_and_read(spark, root, "genre_popularity_summary", run_ts)
+    return _load_and_read(spark, root, "genre_popularity_summary", run_ts, store_root)
 
 
-def load_user_favorite_genres_summary(spark: SparkSession, root: str,
-                                      run_ts: dt.datetime | None = None) -> DataFrame:
+def load_user_favorite_genres_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                                      store_root: str | None = None) -> DataFrame:
     """user_favorite_genres_summary after a full refresh, its parent keys checked first."""
-    return _load_and_read(spark, root, "user_favorite_genres_summary", run_ts)
+    return _load_and_read(spark, root, "user_favorite_genres_summary", run_ts, store_root)
 
 
 def resume_refresh_after_stop(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
-                              stop_after: str = "tables") -> DataFrame:
+                              stop_after: str = "tables", store_root: str | None = None) -> DataFrame:
     """Run the refresh again after an attempt that stopped before publishing.
 
     The first attempt stops after ``stop_after`` ('batches' or 'tables') without a commit
@@ -231,7 +244,7 @@ def resume_refresh_after_stop(spark: SparkSession, root: str, run_ts: dt.datetim
     publishes; the abandoned folder, made by this job, is then removed.  Returns the rows per
     table of the published run, which equal those of a single uninterrupted run.
     """
-    store = SummaryStore(spark, fresh_dir(spark, "summaries"), seed=root)
+    store = _store(spark, root, store_root)
     raw = RawTables.read(spark, root)
     before = set(store.uncommitted_runs())
     refresh(spark, raw, store, run_ts, stop_after=stop_after)

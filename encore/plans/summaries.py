@@ -1,7 +1,8 @@
 """Jobs computing the five listening summaries from a source folder.
 
 Each job reads its raw tables with declared schemas, computes the summary, stages it as a CSV
-file with a header row, logs the row count and returns the staged rows.
+file with a header row (a new version under ``stage_root``/<summary>, or under a new folder),
+logs the row count and returns the staged rows.
 """
 
 from __future__ import annotations
@@ -92,14 +93,14 @@ JOIN artists a ON s.artist_name = a.artist_name
 """
 
 
-def top_artists(spark: SparkSession, root: str) -> DataFrame:
+def top_artists(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Artists ranked by mean cleaned song popularity, staged as CSV and returned in rank order.
 
     The staged file holds the unordered aggregate; the ranking order is applied when it is read.
     """
     songs = read_table(spark, root, "songs")
     return stage_and_reload(spark, "top_artists", ops.artist_popularity(songs), schemas.TOP_ARTISTS,
-                            order=ops.top_artists_order())
+                            order=ops.top_artists_order(), stage_root=stage_root)
 
 
 def top_artists_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -107,35 +108,35 @@ def top_artists_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.top_artists_top_k(read_table(spark, root, "songs"), k)
 
 
-def user_listening_patterns(spark: SparkSession, root: str) -> DataFrame:
+def user_listening_patterns(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Per-listener replays, distinct titles and mean cleaned duration, staged as CSV."""
     replays = read_table(spark, root, "user_replays")
     return stage_and_reload(spark, "user_listening_patterns", ops.user_listening_patterns(replays),
-                            schemas.USER_LISTENING_PATTERNS)
+                            schemas.USER_LISTENING_PATTERNS, stage_root=stage_root)
 
 
-def playlist_analytics(spark: SparkSession, root: str) -> DataFrame:
+def playlist_analytics(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Per-listener playlist names, mean song count and summed minutes, staged as CSV."""
     playlists = read_table(spark, root, "playlists")
     return stage_and_reload(spark, "playlist_analytics", ops.playlist_analytics(playlists),
-                            schemas.PLAYLIST_ANALYTICS)
+                            schemas.PLAYLIST_ANALYTICS, stage_root=stage_root)
 
 
-def genre_popularity(spark: SparkSession, root: str) -> DataFrame:
+def genre_popularity(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Per raw genre string: distinct songs and artists and mean popularities, staged as CSV."""
     artists = read_table(spark, root, "artists")
     songs = read_table(spark, root, "songs")
     return stage_and_reload(spark, "genre_popularity", ops.genre_popularity(artists, songs),
-                            schemas.GENRE_POPULARITY)
+                            schemas.GENRE_POPULARITY, stage_root=stage_root)
 
 
-def user_favorite_genres(spark: SparkSession, root: str) -> DataFrame:
+def user_favorite_genres(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Plays and mean cleaned duration per (listener, raw genre string), staged as CSV."""
     replays = read_table(spark, root, "user_replays")
     songs = read_table(spark, root, "songs")
     artists = read_table(spark, root, "artists")
     return stage_and_reload(spark, "user_favorite_genres", ops.user_favorite_genres(replays, songs, artists),
-                            schemas.USER_FAVORITE_GENRES)
+                            schemas.USER_FAVORITE_GENRES, stage_root=stage_root)
 
 
 def artist_songs(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,10 @@ def test_runs_a_job_into_a_folder(spark, sf0001, tmp_path):
     out = str(tmp_path / "daily")
     assert main(["daily_plays", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 28
+
+
+def test_passes_the_store_root_to_load_jobs(spark, sf0001, tmp_path):
+    from encore.sources.store import SummaryStore
+    store_root = str(tmp_path / "store")
+    assert main(["refresh_summaries", sf0001, "--store-root", store_root, "--show", "5"]) == 0
+    assert len(SummaryStore(spark, store_root).committed_runs()) == 1

@@ -214,3 +214,14 @@ def test_incremental_listener_refresh(spark, sf001):
     again = load_checks.refresh_user_listening(spark, replays, store, run_ts=T1)
     assert store.state()[load_checks.CUTOFF_STATE] == cutoff
     assert T1 not in {r.last_updated for r in again.collect()}
+
+
+def test_runs_accumulate_in_a_persistent_store(spark, sf001):
+    store_root = tempfile.mkdtemp(prefix="store-")
+    first = {r.table_name: r.total_rows for r in R.refresh_summaries(spark, sf001, T0, store_root=store_root).collect()}
+    second = {r.table_name: r.total_rows for r in R.refresh_summaries(spark, sf001, T1, store_root=store_root).collect()}
+    assert first == second
+    store = SummaryStore(spark, store_root, seed=sf001)
+    assert len(store.committed_runs()) == 2
+    stamps = {r.last_updated for r in store.read("genre_popularity_summary").collect()}
+    assert T1 in stamps and T0 not in stamps
