@@ -1,4 +1,7 @@
-"""Load scenarios: filling, narrowing, upsert, key collisions, foreign keys and all-or-nothing publish."""
+"""Load scenarios: filling, narrowing, upsert, key collisions, foreign keys and all-or-nothing publish.
+
+Rows built here (artists, listeners, playlists) are made up for the tests.
+"""
 
 from __future__ import annotations
 
