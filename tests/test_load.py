@@ -164,12 +164,16 @@ def test_conform_violation_reasons(spark):
     ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("table", [t.name for t in schemas.TARGETS])
-def test_load_matches_sql_statement(spark, sf001, table):
+def test_load_matches_sql_statement(spark, sf001, table, folder):
+    import os
+
     from encore.plans.load_sql import load_table_sql
     from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
-    got = getattr(R, f"load_{table}")(spark, sf001, run_ts=T1)
-    expected = rows_of_duckdb(duckdb_views(sf001), load_table_sql(table, T1.strftime("%Y-%m-%d %H:%M:%S")))
+    root = os.path.join(os.path.dirname(sf001), folder)
+    got = getattr(R, f"load_{table}")(spark, root, run_ts=T1)
+    expected = rows_of_duckdb(duckdb_views(root), load_table_sql(table, T1.strftime("%Y-%m-%d %H:%M:%S")))
     assert_same_rows(rows_of_spark(got), expected)
 
 
