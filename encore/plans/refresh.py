@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from encore.operators import load as L
 from encore.operators import summaries as Q
 from encore.plans.load_sql import REFRESH_SUMMARIES_SQL
-from encore.schemas import TARGETS, TARGETS_BY_NAME, TableSpec
+from encore.schemas import SUMMARY_SCHEMAS, TARGETS, TARGETS_BY_NAME, TableSpec
 from encore.sources.catalog import read_table
+from encore.sources.stage import read_current_stage
 from encore.sources.store import SummaryStore
 from encore.sources.workspace import fresh_dir, remove_own_dir
 
@@ -33,7 +34,7 @@ log = logging.getLogger("encore")
 
 __all__ = [
     "REFRESH_SUMMARIES_SQL", "LoadRejected", "RawTables", "batches_of", "load_artist_summary", "load_summaries",
-    "load_genre_popularity_summary", "load_playlist_summary", "load_user_favorite_genres_summary",
+    "load_genre_popularity_summary", "load_playlist_summary", "load_staged_summaries", "load_user_favorite_genres_summary",
     "load_user_listening_summary", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
     "summaries_of",
 ]
@@ -174,6 +175,22 @@ def _stage_check_publish(spark: SparkSession, batches: dict[str, DataFrame], sto
     return spark.createDataFrame([(n, batch_rows[n], total_rows[n]) for n in total_rows], REPORT_SCHEMA)
 
 
+def load_staged_summaries(spark: SparkSession, stage_root: str, store: SummaryStore,
+                          run_ts: dt.datetime | None = None, na_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Load the five summaries from their current staged CSV files under ``stage_root``.
+
+    This decouples computing from loading: the summary jobs (or ``stage_summaries_csv``) stage
+    each summary as ``<stage_root>/<summary name>``, and this job reads them back with their
+    declared schemas (keys stay text), fills and checks them, and publishes them together.
+    ``na_tokens`` lists extra key texts to treat as missing.
+    """
+    batches = {}
+    for spec in TARGETS:
+        staged = read_current_stage(spark, f"{stage_root}/{spec.summary}", SUMMARY_SCHEMAS[spec.summary])
+        batches[spec.name] = L.prepare_batch(staged, spec, na_tokens)
+    return load_summaries(spark, batches, store, run_ts)
+
+
 def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
             run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
     """Compute the five summaries from ``raw`` and publish them with ``load_summaries``."""

@@ -232,3 +232,16 @@ def test_runs_accumulate_in_a_persistent_store(spark, sf001):
     assert len(store.committed_runs()) == 2
     stamps = {r.last_updated for r in store.read("genre_popularity_summary").collect()}
     assert T1 in stamps and T0 not in stamps
+
+
+def test_loading_staged_csv_equals_direct_refresh(spark, sf001):
+    from encore.plans import staging
+    stage_root = tempfile.mkdtemp(prefix="stage-")
+    staging.stage_summaries_csv(spark, sf001, stage_root=stage_root).collect()
+    staged_store, direct_store = _store(spark, seed=sf001), _store(spark, seed=sf001)
+    from_csv = sorted(tuple(r) for r in R.load_staged_summaries(spark, stage_root, staged_store, T1).collect())
+    direct = sorted(tuple(r) for r in R.refresh(spark, R.RawTables.read(spark, sf001), direct_store, T1).collect())
+    assert from_csv == direct
+    for t in schemas.TARGETS:
+        cols = t.schema.names
+        assert _rows(staged_store.read(t.name), *cols) == _rows(direct_store.read(t.name), *cols)
