@@ -52,14 +52,17 @@ def title_artist_weights(songs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def replay_title_totals(replays: DataFrame, *keys: str) -> DataFrame:
+def replay_title_totals(replays: DataFrame, *keys: str, keep_null_titles: bool = False) -> DataFrame:
     """Replays reduced to one row per (keys..., song_title) with their plays and duration sums.
 
     ``plays`` counts rows, ``duration_sum`` and ``duration_n`` sum and count the cleaned
-    durations that are not null.  Null titles are dropped: they never match a song row.
+    durations that are not null.  Null titles are dropped (they never match a song row) unless
+    ``keep_null_titles``.
     """
     d = clean_number("replay_duration")
-    return (replays.where(F.col("song_title").isNotNull())
+    if not keep_null_titles:
+        replays = replays.where(F.col("song_title").isNotNull())
+    return (replays
             .groupBy(*keys, "song_title")
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.sum(d).alias("duration_sum"),

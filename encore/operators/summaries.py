@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from encore.functions import clean_number
 from encore.operators.joins import replay_title_totals, title_genre_weights
 
+# Columns of the per-(listener, title) replay totals that both listener summaries can start from.
+LISTENER_TITLE_COLUMNS = ("user_email", "song_title", "plays", "duration_sum", "duration_n")
+
 
 def top_artists_order() -> list:
     """Order of the artist ranking: mean popularity descending with nulls last, then name by code point."""
@@ -57,6 +60,35 @@ def user_listening_patterns(replays: DataFrame) -> DataFrame:
                  F.avg(clean_number("replay_duration")).alias("avg_duration")))
 
 
+def listener_title_totals(replays: DataFrame) -> DataFrame:
+    """Replays reduced to one row per (listener, title), nulls included, with plays and duration sums.
+
+    Both listener summaries can be computed from this table, so a load that needs both scans
+    and shuffles the replays once.
+    """
+    return replay_title_totals(replays, "user_email", keep_null_titles=True)
+
+
+def user_listening_from_totals(totals: DataFrame) -> DataFrame:
+    """``user_listening_patterns`` from per-(listener, title) totals: each non-null title row is one
+    distinct title, and the mean is the summed durations over their count."""
+    return (totals.groupBy("user_email")
+            .agg(F.sum("plays").alias("total_plays"),
+                 F.count("song_title").alias("unique_songs"),
+                 F.try_divide(F.sum("duration_sum"), F.sum("duration_n")).alias("avg_duration")))
+
+
+def user_favorite_genres_from_totals(totals: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """``user_favorite_genres`` from per-(listener, title) totals joined to per-(title, genre) weights."""
+    weights = title_genre_weights(songs, artists)
+    w = F.col("weight")
+    return (totals.where(F.col("song_title").isNotNull()).join(weights, "song_title", "inner")
+            .groupBy("user_email", F.col("genres").alias("genre"))
+            .agg(F.sum(F.col("plays") * w).alias("play_count"),
+                 F.try_divide(F.sum(F.col("duration_sum") * w), F.sum(F.col("duration_n") * w))
+                 .alias("avg_listen_duration")))
+
+
 def playlist_analytics(playlists: DataFrame) -> DataFrame:
     """Per listener: distinct playlist names, mean cleaned song count, summed cleaned minutes.
 
@@ -93,11 +125,4 @@ def user_favorite_genres(replays: DataFrame, songs: DataFrame, artists: DataFram
     match weight, so the join carries distinct pairs rather than raw rows.  Both sums are
     weighted by the match count, which gives exactly the counts and means over raw triples.
     """
-    per_title = replay_title_totals(replays, "user_email")
-    weights = title_genre_weights(songs, artists)
-    w = F.col("weight")
-    return (per_title.join(weights, "song_title", "inner")
-            .groupBy("user_email", F.col("genres").alias("genre"))
-            .agg(F.sum(F.col("plays") * w).alias("play_count"),
-                 F.try_divide(F.sum(F.col("duration_sum") * w), F.sum(F.col("duration_n") * w))
-                 .alias("avg_listen_duration")))
+    return user_favorite_genres_from_totals(replay_title_totals(replays, "user_email"), songs, artists)

@@ -62,20 +62,31 @@ class RawTables:
         return cls(*(read_table(spark, root, n) for n in ("songs", "artists", "user_replays", "playlists")))
 
 
-def summaries_of(raw: RawTables) -> dict[str, DataFrame]:
-    """The five summaries keyed by target table name."""
+def summaries_of(raw: RawTables, listener_titles: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five summaries keyed by target table name.
+
+    With ``listener_titles`` (per-(listener, title) replay totals), both listener summaries are
+    computed from it instead of from the raw replays.
+    """
+    if listener_titles is None:
+        listening = Q.user_listening_patterns(raw.user_replays)
+        favorites = Q.user_favorite_genres(raw.user_replays, raw.songs, raw.artists)
+    else:
+        listening = Q.user_listening_from_totals(listener_titles)
+        favorites = Q.user_favorite_genres_from_totals(listener_titles, raw.songs, raw.artists)
     return {
         "artist_summary": Q.artist_popularity(raw.songs),
-        "user_listening_summary": Q.user_listening_patterns(raw.user_replays),
+        "user_listening_summary": listening,
         "playlist_summary": Q.playlist_analytics(raw.playlists),
         "genre_popularity_summary": Q.genre_popularity(raw.artists, raw.songs),
-        "user_favorite_genres_summary": Q.user_favorite_genres(raw.user_replays, raw.songs, raw.artists),
+        "user_favorite_genres_summary": favorites,
     }
 
 
-def batches_of(raw: RawTables) -> dict[str, DataFrame]:
+def batches_of(raw: RawTables, listener_titles: DataFrame | None = None) -> dict[str, DataFrame]:
     """Filled, deduplicated batches (wide types) keyed by target table name."""
-    return {name: L.prepare_batch(df, TARGETS_BY_NAME[name]) for name, df in summaries_of(raw).items()}
+    return {name: L.prepare_batch(df, TARGETS_BY_NAME[name])
+            for name, df in summaries_of(raw, listener_titles).items()}
 
 
 def parent_keys(spec: TableSpec, batches: dict[str, DataFrame], prior: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -193,8 +204,20 @@ def load_staged_summaries(spark: SparkSession, stage_root: str, store: SummarySt
 
 def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
             run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
-    """Compute the five summaries from ``raw`` and publish them with ``load_summaries``."""
-    return load_summaries(spark, batches_of(raw), store, run_ts, stop_after)
+    """Compute the five summaries from ``raw`` and publish them with ``load_summaries``.
+
+    The replays are scanned and shuffled once: their per-(listener, title) totals are written to
+    a folder of this run and both listener summaries are computed from it; the folder is removed
+    once the load has staged its batches.
+    """
+    shared = fresh_dir(spark, "listener_titles")
+    try:
+        totals = Q.listener_title_totals(raw.user_replays)
+        totals.write.mode("errorifexists").parquet(shared)
+        listener_titles = spark.read.schema(totals.schema).parquet(shared)
+        return load_summaries(spark, batches_of(raw, listener_titles), store, run_ts, stop_after)
+    finally:
+        remove_own_dir(spark, shared)
 
 
 def _store(spark: SparkSession, root: str, store_root: str | None) -> SummaryStore:

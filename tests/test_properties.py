@@ -102,3 +102,15 @@ def test_upsert_is_idempotent(spark):
         assert set(keys) == {r.user_email for r in prior.collect()} | {r.user_email for r in batch.collect()}
 
     check()
+
+
+def test_listener_summaries_from_shared_totals_equal_direct(spark):
+    @SETTINGS
+    @given(REPLAYS, SONGS, ARTISTS)
+    def check(replays, songs, artists):
+        r, s, a = _frames(spark, replays, songs, artists)
+        totals = Q.listener_title_totals(r)
+        assert _rows(Q.user_listening_from_totals(totals)) == _rows(Q.user_listening_patterns(r))
+        assert _rows(Q.user_favorite_genres_from_totals(totals, s, a)) == _rows(Q.user_favorite_genres(r, s, a))
+
+    check()
