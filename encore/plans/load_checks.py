@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import load as L
@@ -27,7 +27,7 @@ from encore.plans.refresh import LoadRejected, RawTables, batches_of, default_ru
 from encore.schemas import TARGETS, USER_LISTENING_SUMMARY, TableSpec
 from encore.sources.catalog import read_table
 from encore.sources.store import SummaryStore
-from encore.sources.workspace import fresh_dir
+from encore.sources.workspace import fresh_dir, remove_own_dir
 
 log = logging.getLogger("encore")
 
@@ -153,28 +153,32 @@ def refresh_user_listening(spark: SparkSession, replays: DataFrame, store: Summa
     run_ts = run_ts or default_run_ts()
     remembered = store.state().get(CUTOFF_STATE)
     cutoff = since_ts or (dt.datetime.fromisoformat(remembered) if remembered else None)
-    seen = Observation("landed")
-    observed = replays.observe(seen, F.max("ingested_at").alias("latest"))
-    fresh = observed if cutoff is None else observed.where(F.col("ingested_at") > F.lit(cutoff))
+    latest = replays.agg(F.max("ingested_at")).first()[0]
+    if latest is not None:
+        # Bound the run by the newest landing time read now, so rows landing meanwhile wait for the next run.
+        replays = replays.where(F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(latest)))
+    fresh = replays if cutoff is None else replays.where(F.col("ingested_at") > F.lit(cutoff))
     touched = fresh.select(F.col("user_email").alias("_touched")).distinct()
     history = replays.join(touched, replays["user_email"].eqNullSafe(touched["_touched"]), "left_semi")
     spec = USER_LISTENING_SUMMARY
     batch = L.prepare_batch(Q.user_listening_patterns(history), spec)
     run_id = store.new_run_id()
     run_dir = store.run_path(run_id)
-    batch.write.mode("errorifexists").parquet(f"{run_dir}/_batches/{spec.name}")
-    staged = spark.read.parquet(f"{run_dir}/_batches/{spec.name}")
-    violations = L.conform_violations(staged, spec)
-    if violations.count() > 0:
-        bad = violations.limit(5).collect()
-        raise LoadRejected(f"run rejected, nothing published: {[tuple(r) for r in bad]}")
-    merged = L.upsert(store.snapshot()[spec.name], L.stamp(L.conform(staged, spec), run_ts), spec.keys)
-    merged.write.mode("errorifexists").parquet(f"{run_dir}/{spec.name}")
-    latest = seen.get.get("latest") if cutoff is None else None
-    if cutoff is not None:
-        latest = replays.agg(F.max("ingested_at")).first()[0]
-    state = {CUTOFF_STATE: (latest or cutoff or run_ts).isoformat()}
-    store.commit(run_id, [spec.name], run_ts, state=state)
+    try:
+        batch.write.mode("errorifexists").parquet(f"{run_dir}/_batches/{spec.name}")
+        staged = spark.read.schema(batch.schema).parquet(f"{run_dir}/_batches/{spec.name}")
+        violations = L.conform_violations(staged, spec)
+        if violations.count() > 0:
+            bad = violations.limit(5).collect()
+            raise LoadRejected(f"run rejected, nothing published: {[tuple(r) for r in bad]}")
+        merged = L.upsert(store.snapshot()[spec.name], L.stamp(L.conform(staged, spec), run_ts), spec.keys)
+        merged.write.mode("errorifexists").parquet(f"{run_dir}/{spec.name}")
+        state = {CUTOFF_STATE: (latest or cutoff or run_ts).isoformat()}
+        store.commit(run_id, [spec.name], run_ts, state=state)
+    except BaseException:
+        if run_id not in store.committed_runs():
+            remove_own_dir(spark, run_dir)
+        raise
     log.info("incremental listener refresh published %s, next cutoff %s", run_id, state[CUTOFF_STATE])
     return store.read(spec.name)
 
