@@ -28,3 +28,12 @@ def test_passes_the_store_root_to_load_jobs(spark, sf0001, tmp_path):
     store_root = str(tmp_path / "store")
     assert main(["refresh_summaries", sf0001, "--store-root", store_root, "--show", "5"]) == 0
     assert len(SummaryStore(spark, store_root).committed_runs()) == 1
+
+
+def test_passes_the_stage_root_to_staged_summaries(spark, sf0001, tmp_path):
+    from encore import schemas
+    from encore.sources.stage import read_current_stage
+    stage_root = str(tmp_path / "stage")
+    assert main(["playlist_analytics", sf0001, "--stage-root", stage_root, "--show", "3"]) == 0
+    staged = read_current_stage(spark, f"{stage_root}/playlist_analytics", schemas.PLAYLIST_ANALYTICS)
+    assert staged.count() > 0
