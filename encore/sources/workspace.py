@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -82,3 +82,14 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared working folder and read it back.
+
+    Later steps start from the written rows, so a costly step runs once and a lost executor
+    does not bring it back.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
