@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import PLAIN, run_hashes, shingles, split_words, word_hashes
+from encore.llm.words import PLAIN, run_hashes, shingles, split_words, text_blocks, word_hashes
 
 HASHES = 48
 _MIX = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,7 +75,7 @@ class ItemIndex:
     def matches(self, texts: list) -> list[list[dict]]:
         """For each text, the items it contains by exact comparison of shingles."""
         out: list[list[dict]] = []
-        for block in _blocks(texts):
+        for block in text_blocks(texts, _BLOCK_CHARS):
             hashes = [run_hashes(h, self.n_words) for h in word_hashes(block, PLAIN)]
             filled = [i for i, h in enumerate(hashes) if len(h)]
             found: list[list[dict]] = [[] for _ in block]
@@ -88,19 +88,6 @@ class ItemIndex:
         return out
 
 
-def _blocks(texts: list):
-    """Consecutive texts of about ``_BLOCK_CHARS`` characters together."""
-    block, held = [], 0
-    for text in texts:
-        block.append(text)
-        held += len(text or "")
-        if held >= _BLOCK_CHARS:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
 def _item_blocks(benchmark: DataFrame, block_chars: int):
     """(item_id, text) pairs in lists of at most ``block_chars`` characters (or one longer item)."""
     block, used = [], 0

@@ -10,48 +10,82 @@ from __future__ import annotations
 
 import math
 import os
-import struct
+import string
 import zlib
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.words import text_blocks
 from encore.sources.workspace import stored
 
 END_ID = 1
-_CACHED_WORDS = 400_000
-_CACHES: dict[str, "_WordIds"] = {}
+_CACHED_WORDS = 500_000
+_BLOCK_CHARS = 1 << 19
+_TOKENIZERS: dict[str, "WordTokenizer"] = {}
 
 
-class _WordIds(dict):
-    """Token ids of space-separated chunks as little-endian bytes.
+class WordTokenizer:
+    """Token ids of whole texts, with the ids of words kept from text to text.
 
-    The tokenizer drops white space and never joins characters across it, so a text's ids are
-    those of its chunks in order, and most chunks occur many times.
+    The tokenizer drops white space and never joins characters across it, nor letters with
+    punctuation.  So a text's ids are those of its space-separated chunks in order, and a chunk of
+    letters and closing marks is cut once more.  New words are encoded many at a time; each ends
+    with a token marked as a word's end.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        value = self[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        return value
-
-
-def token_ids(text: str | None, path: str) -> bytes:
-    """The text's token ids and the closing id, as little-endian 32-bit integers."""
-    if path not in _CACHES:
-        _CACHES[path] = _WordIds(path)
-    chunks = (text or "").replace("\n", " ").split(" ")
-    return b"".join(map(_CACHES[path].__getitem__, chunks)) + struct.pack("<I", END_ID)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: set[str]) -> None:
+        cut, odd = [], []
+        for chunk in chunks:
+            stem = chunk.rstrip(string.punctuation)
+            word = stem.lower()
+            # within the Latin letters, lower case and letter classes are the same everywhere
+            if word.isalpha() and max(word) < "\u0250":
+                cut.append((chunk, word, chunk[len(stem):]))
+            else:
+                odd.append(chunk)
+        new = sorted({word for _, word, _ in cut} - self.words.keys())
+        for at in range(0, len(new), 500):
+            ids = self._encode([" ".join(new[at:at + 500])])[0]
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            self.words.update(zip(new[at:at + 500], map(np.ndarray.tobytes, np.split(ids, ends[:-1])), strict=True))
+        odd += {tail for _, _, tail in cut} - self.chunks.keys() - set(odd)
+        self.chunks.update(zip(odd, map(np.ndarray.tobytes, self._encode(odd))))
+        self.chunks.update((chunk, self.words[word] + self.chunks[tail]) for chunk, word, tail in cut)
+
+    def ids(self, texts: list) -> list[bytes]:
+        """Each text's ids and the closing id, as little-endian 32-bit integers."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        seen = set().union(*split)
+        if len(self.chunks) + len(self.words) > _CACHED_WORDS:
+            self.chunks.clear()
+            self.words.clear()
+        self._learn(seen - self.chunks.keys())
+        return [b"".join(map(self.chunks.__getitem__, s)) + END_ID.to_bytes(4, "little") for s in split]
+
+
+def token_ids(texts: list, path: str):
+    """``WordTokenizer.ids`` of all texts, a bounded number of characters at a time."""
+    if path not in _TOKENIZERS:
+        _TOKENIZERS[path] = WordTokenizer(path)
+    for block in text_blocks(texts, _BLOCK_CHARS):
+        yield from _TOKENIZERS[path].ids(block)
 
 
 def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
@@ -60,8 +94,7 @@ def token_pieces(text: Column, tokenizer: str, capacity: int) -> Column:
     @F.pandas_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")
     def of(texts: pd.Series) -> pd.Series:
         out = []
-        for text in texts:
-            ids = token_ids(text, tokenizer)
+        for ids in token_ids(list(texts), tokenizer):
             parts = [(at, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
             out.append([{"start": at // 4, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for at, p in parts])
         return pd.Series(out, dtype=object)

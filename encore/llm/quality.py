@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import byte_lines, line_words
+from encore.llm.words import byte_lines, line_words, text_blocks
 
 #: Lines that one training chain holds at most; longer documents give several chains.
 CHAIN_LINES = 64
@@ -107,7 +107,9 @@ def fit_lines(texts: list, labels: list[int], steps: int = 200, rate: float = 0.
     """Fit by gradient ascent on the likelihood; without texts every line is as likely good as bad."""
     if not texts:
         return LineModel(np.zeros(28), np.zeros((2, 2)))
-    features, _, ends = line_features(texts)
+    parts = [line_features(block) for block in text_blocks(texts, _BLOCK_CHARS)]
+    features = np.concatenate([f for f, _, _ in parts])
+    ends = np.cumsum(np.concatenate([np.diff(e, prepend=0) for _, _, e in parts]))
     starts = np.r_[0, ends[:-1]]
     truth = np.repeat(np.asarray(labels, float), ends - starts)
     ends = np.unique(np.concatenate([np.r_[np.arange(s + CHAIN_LINES, e, CHAIN_LINES), e] for s, e in zip(starts, ends)]))
@@ -149,13 +151,7 @@ def quality_score(text: Column, model: LineModel) -> Column:
 
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        out, block, held = [], [], 0
-        for i, t in enumerate(texts):
-            block.append(t)
-            held += len(t or "")
-            if held >= _BLOCK_CHARS or i + 1 == len(texts):
-                out.append(model.scores(block))
-                block, held = [], 0
+        out = [model.scores(block) for block in text_blocks(list(texts), _BLOCK_CHARS)]
         return pd.Series(np.concatenate(out) if out else [], dtype="float64")
 
     return of(text)

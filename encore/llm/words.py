@@ -84,3 +84,16 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
         out = (out ^ words[i:len(out) + i]) * _STEP
         out ^= out >> np.uint64(31)
     return out if len(words) else words
+
+
+def text_blocks(texts: list, chars: int):
+    """Consecutive texts in lists of about ``chars`` characters, so that work on a list stays small."""
+    block, held = [], 0
+    for text in texts:
+        block.append(text)
+        held += len(text or "")
+        if held >= chars:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block

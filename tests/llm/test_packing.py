@@ -19,12 +19,12 @@ def tokenizer():
 
 
 @pytest.mark.parametrize("text", ["", "Hello  World", "it's a test\r\n\tx", "é ́x 'S don't<|endoftext|>!",
-                                  "Ünïcode 123 ..!? ΑΣ ΣΑΣ", "\x1c\x1d a\x85b", "emoji 👩‍👩‍👧 字漢"])
+                                  "Ünïcode 123 ..!? ΑΣ ΣΑΣ", "\x1c\x1d a\x85b", "emoji 👩‍👩‍👧 字漢", "İstanbul ŉa Éa'' it'S! ß?. ...x ª2 a1."])
 def test_ids_equal_the_tokenizer(tokenizer, text):
     from tokenizers import Tokenizer
 
     ids = Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids + [1]
-    assert np.frombuffer(token_ids(text, tokenizer), "<u4").tolist() == ids
+    assert np.frombuffer(next(token_ids([text], tokenizer)), "<u4").tolist() == ids
 
 
 def check(rows, capacity):
@@ -50,7 +50,7 @@ def test_documents(documents, tokenizer):
     check(out, 100)
     pieces = sorted((r["piece"], r["start"], r["length"]) for r in out if r["doc_id"] == 52)
     assert pieces == [(0, 0, 100), (1, 100, 100), (2, 200, 51)]
-    ids = token_ids("word " * 250, tokenizer)
+    ids = next(token_ids(["word " * 250], tokenizer))
     assert [r["ids_crc32"] for r in out if r["doc_id"] == 52 and r["piece"] == 2] == [zlib.crc32(ids[800:])]
     assert sum(r["doc_id"] == 7 for r in out) == 2 and len(out) == len(rows) + 3
     assert pack_documents(documents([]), tokenizer).count() == 0
