@@ -6,10 +6,10 @@ document, page, piece or match.  Texts and spans that may be large are returned
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, lines, packing, quality, simhash
+from encore.llm import decontaminate, fingerprints, licences, lines, packing, passages, personal, quality, simhash
 from encore.sources.workspace import shared_dir
 
 QUALITY_CUT = 0.3
@@ -20,10 +20,46 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _digest(text) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: fingerprints of its text and of a half-replaced copy, and their likeness."""
+    found = fingerprints.compare_edited(_table(spark, root, "documents"))
+
+    def written(signature: str) -> Column:
+        return F.array_join(F.transform(signature, lambda x: F.coalesce(F.lpad(F.hex(x), 8, "0"), F.lit("-"))), "")
+
+    return found.select("doc_id", "n_chars", _digest(F.col("edited")).alias("edited_sha256"),
+                        F.lower(written("signature")).alias("fingerprint"),
+                        F.lower(written("edited_signature")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
 def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, how many of them other documents repeat, and a digest of what stays."""
     done = lines.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
-    return done.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    return done.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def find_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the licence notices in it, with coefficient and line range."""
+    return licences.find_licences(_table(spark, root, "documents")).select("doc_id", "licences")
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, how many an earlier document's passages cover, and a digest of the rest."""
+    done = passages.drop_repeated_passages(_table(spark, root, "documents"))
+    return done.select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many entities of each kind, a digest of their places, and all places with revealing terms."""
+    found = personal.find_personal_data(_table(spark, root, "documents"))
+    counts = [F.size(F.filter("base", lambda s, i=i: s["rank"] == i)).cast("bigint").alias(f"n_{personal.KINDS[i]}")
+              for i in range(4)]
+    return found.select("doc_id", *counts, _digest(personal.written_spans(F.col("base"))).alias("base_sha256"),
+                        personal.written_spans(F.col("spans")).alias("spans"))
 
 
 def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from encore.sources.workspace import stored
 
 END_ID = 1
 _CACHED_WORDS = 500_000
-_BLOCK_CHARS = 1 << 19
+_BLOCK_CHARS = 1 << 21
 _TOKENIZERS: dict[str, "WordTokenizer"] = {}
 
 
@@ -56,18 +56,23 @@ class WordTokenizer:
             stem = chunk.rstrip(string.punctuation)
             word = stem.lower()
             # within the Latin letters, lower case and letter classes are the same everywhere
-            if word.isalpha() and max(word) < "\u0250":
+            if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
                 cut.append((chunk, word, chunk[len(stem):]))
             else:
                 odd.append(chunk)
-        new = sorted({word for _, word, _ in cut} - self.words.keys())
+        new = list({word for _, word, _ in cut if word not in self.words})
         for at in range(0, len(new), 500):
-            ids = self._encode([" ".join(new[at:at + 500])])[0]
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            self.words.update(zip(new[at:at + 500], map(np.ndarray.tobytes, np.split(ids, ends[:-1])), strict=True))
-        odd += {tail for _, _, tail in cut} - self.chunks.keys() - set(odd)
+            some = new[at:at + 500]
+            ids = self._encode([" ".join(some)])[0]
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            self.words.update({w: data[i:j] for w, i, j in zip(some, [0, *ends], ends, strict=False)})
+            if len(ends) != len(some):
+                raise RuntimeError("the tokenizer's word ends do not match its words")
+        odd += {tail for _, _, tail in cut if tail not in self.chunks}.difference(odd)
         self.chunks.update(zip(odd, map(np.ndarray.tobytes, self._encode(odd))))
-        self.chunks.update((chunk, self.words[word] + self.chunks[tail]) for chunk, word, tail in cut)
+        words, known = self.words, self.chunks
+        known.update({chunk: words[word] + known[tail] for chunk, word, tail in cut})
 
     def ids(self, texts: list) -> list[bytes]:
         """Each text's ids and the closing id, as little-endian 32-bit integers."""
@@ -76,7 +81,7 @@ class WordTokenizer:
         if len(self.chunks) + len(self.words) > _CACHED_WORDS:
             self.chunks.clear()
             self.words.clear()
-        self._learn(seen - self.chunks.keys())
+        self._learn({chunk for chunk in seen if chunk not in self.chunks})
         return [b"".join(map(self.chunks.__getitem__, s)) + END_ID.to_bytes(4, "little") for s in split]
 
 
