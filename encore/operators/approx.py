@@ -93,13 +93,13 @@ def title_play_counts(replays: DataFrame) -> DataFrame:
 def sample_per_key(df: DataFrame, key: str, m: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``m`` rows per non-null key, chosen uniformly at random without replacement.
 
-    Rows get independent random numbers and each key keeps its ``m`` smallest; Spark applies
-    the limit inside each task before the shuffle, so a heavy key sends at most ``m`` rows
-    per task.  The same seed over the same input files gives the same sample.
+    A row's draw comes from the seed, its values and its number among identical rows, so the same seed
+    and rows give the same sample however the input is split.  Each key keeps its ``m`` smallest draws;
+    Spark applies the limit inside each task before the shuffle, so a heavy key sends at most ``m``
+    rows per task.
     """
-    order = Window.partitionBy(key).orderBy("_r")
-    return (df.where(F.col(key).isNotNull())
-            .withColumn("_r", F.rand(seed))
-            .withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= m)
-            .drop("_r", "_n"))
+    columns = df.columns
+    copies = df.where(F.col(key).isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    order = Window.partitionBy(key).orderBy(F.xxhash64(F.lit(seed), F.struct(*columns), "_copy"), *columns)
+    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= m).select(*columns)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from encore.functions import clean_number, split_genres
 from encore.operators.joins import title_artist_weights, title_genre_weights
-from encore.operators.ranking import share_of_total
+from encore.operators.ranking import global_row_number, share_of_total
+from encore.sources.workspace import stored
 
 # Release years outside this range are treated as unknown.
 FIRST_YEAR, LAST_YEAR = 1900, 2100
@@ -76,15 +77,17 @@ def genre_share_of_plays(replays: DataFrame, songs: DataFrame, artists: DataFram
 def artist_rank_in_genre(artists: DataFrame) -> DataFrame:
     """Artists densely ranked by mean cleaned popularity within their raw genre string.
 
-    Ranks are computed over the distinct popularity values of each genre and joined back, so
-    a genre with many artists ranks its (few) distinct values rather than all its artists.
+    The means are written once, so both uses of a mean see the same number.  The distinct values of all
+    genres are numbered in one sort over many tasks; a value's rank is its number less that of its
+    genre's first.
     """
-    per_artist = (artists.where(F.col("artist_name").isNotNull())
-                  .groupBy(F.col("genres").alias("genre"), "artist_name")
-                  .agg(F.avg(clean_number("popularity")).alias("popularity")))
+    per_artist = stored(artists.where(F.col("artist_name").isNotNull())
+                        .groupBy(F.col("genres").alias("genre"), "artist_name")
+                        .agg(F.avg(clean_number("popularity")).alias("popularity")), "genre-artists")
     values = per_artist.select(F.col("genre").alias("_genre"), F.col("popularity").alias("_popularity")).distinct()
-    ranked = values.withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("_genre").orderBy(F.desc_nulls_last("_popularity"))).cast("bigint"))
+    numbered = stored(global_row_number(values, [F.asc_nulls_first("_genre"), F.desc_nulls_last("_popularity")], "_at"), "ranking")
+    firsts = numbered.groupBy(F.col("_genre").alias("_of")).agg(F.min("_at").alias("_first"))
+    ranked = numbered.join(firsts, F.col("_genre").eqNullSafe(F.col("_of"))).withColumn("rank", F.col("_at") - F.col("_first") + 1)
     cond = F.col("genre").eqNullSafe(F.col("_genre")) & F.col("popularity").eqNullSafe(F.col("_popularity"))
     return per_artist.join(ranked, cond, "inner").select("genre", "artist_name", "popularity", "rank")
 

@@ -105,16 +105,19 @@ def genre_popularity(artists: DataFrame, songs: DataFrame) -> DataFrame:
     """Per raw genre string over artist-song matches: distinct songs and artists, mean popularities.
 
     The artist mean is taken over matches, so an artist weighs by its number of song rows;
-    artists without songs vanish.
+    artists without songs vanish.  Both sides are first reduced to counts and sums per (artist, genre)
+    and (artist, title), which then weigh each other.
     """
-    a = artists.select("artist_name", "genres", clean_number("popularity").alias("artist_pop"))
-    s = songs.select("artist_name", "song_title", clean_number("popularity").alias("song_pop"))
-    return (a.join(s, "artist_name", "inner")
-            .groupBy(F.col("genres").alias("genre"))
+    popularity = clean_number("popularity")
+    a = artists.where(F.col("artist_name").isNotNull()).groupBy("artist_name", F.col("genres").alias("genre")).agg(
+        F.count(F.lit(1)).alias("a_rows"), F.sum(popularity).alias("a_sum"), F.count(popularity).alias("a_n"))
+    s = songs.where(F.col("artist_name").isNotNull()).groupBy("artist_name", "song_title").agg(
+        F.count(F.lit(1)).alias("s_rows"), F.sum(popularity).alias("s_sum"), F.count(popularity).alias("s_n"))
+    return (a.join(s, "artist_name", "inner").groupBy("genre")
             .agg(F.count_distinct("song_title").alias("total_songs"),
                  F.count_distinct("artist_name").alias("total_artists"),
-                 F.avg("song_pop").alias("avg_song_popularity"),
-                 F.avg("artist_pop").alias("avg_artist_popularity")))
+                 F.try_divide(F.sum(F.col("s_sum") * F.col("a_rows")), F.sum(F.col("s_n") * F.col("a_rows"))).alias("avg_song_popularity"),
+                 F.try_divide(F.sum(F.col("a_sum") * F.col("s_rows")), F.sum(F.col("a_n") * F.col("s_rows"))).alias("avg_artist_popularity")))
 
 
 def user_favorite_genres(replays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import approx as ops
 from encore.sources.catalog import read_table
+from encore.sources.workspace import stored
 
 # Titles with at least this share of all replays are reported as heavy hitters.
 HEAVY_HITTER_SHARE = 0.01
@@ -34,7 +34,8 @@ def approx_heavy_hitter_titles(spark: SparkSession, root: str, share: float = HE
     Counts are exact (a partial aggregation per title); the total is read once as a scalar from
     the per-title counts, which are kept so the replays are scanned only once.
     """
-    per_title = ops.title_play_counts(read_table(spark, root, "user_replays")).persist(StorageLevel.MEMORY_AND_DISK)
+    per_title = ops.title_play_counts(read_table(spark, root, "user_replays"))
+    per_title = stored(per_title, "title-plays")
     total = per_title.agg(F.sum("plays_estimate")).first()[0] or 0
     return per_title.where(F.col("plays_estimate") >= F.lit(share * total))
 

@@ -10,6 +10,7 @@ from encore.operators import load as L
 from encore.plans.refresh import LoadRejected, RawTables, batches_of, default_run_ts
 from encore.schemas import TARGETS
 from encore.sources.jdbc import export_summaries
+from encore.sources.workspace import stored
 
 
 def export_summaries_jdbc(spark: SparkSession, root: str, url: str, properties: dict[str, str],
@@ -20,7 +21,7 @@ def export_summaries_jdbc(spark: SparkSession, root: str, url: str, properties:
     enforced by the database, whose violation rolls the transaction back.
     """
     run_ts = run_ts or default_run_ts()
-    batches = batches_of(RawTables.read(spark, root))
+    batches = {name: stored(b, "export") for name, b in batches_of(RawTables.read(spark, root)).items()}  # checked and written alike
     found = None
     for spec in TARGETS:
         v = L.conform_violations(batches[spec.name], spec)

@@ -137,7 +137,7 @@ def stale_summary_keys(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
-# The state key under which the incremental refresh remembers its cutoff.
+# The state key under which the incremental refresh remembers its cutoff, in microseconds since the epoch.
 CUTOFF_STATE = "user_listening_summary.ingested_after"
 
 
@@ -152,12 +152,15 @@ def refresh_user_listening(spark: SparkSession, replays: DataFrame, store: Summa
     """
     run_ts = run_ts or default_run_ts()
     remembered = store.state().get(CUTOFF_STATE)
-    cutoff = since_ts or (dt.datetime.fromisoformat(remembered) if remembered else None)
-    latest = replays.agg(F.max("ingested_at")).first()[0]
+    landed = F.unix_micros("ingested_at")
+    cutoff = remembered
+    if since_ts is not None:
+        cutoff = spark.range(1).select(F.unix_micros(F.lit(since_ts))).first()[0]
+    latest = replays.agg(F.max(landed)).first()[0]
     if latest is not None:
         # Bound the run by the newest landing time read now, so rows landing meanwhile wait for the next run.
-        replays = replays.where(F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.lit(latest)))
-    fresh = replays if cutoff is None else replays.where(F.col("ingested_at") > F.lit(cutoff))
+        replays = replays.where(F.col("ingested_at").isNull() | (landed <= F.lit(latest)))
+    fresh = replays if cutoff is None else replays.where(landed > F.lit(cutoff))
     touched = fresh.select(F.col("user_email").alias("_touched")).distinct()
     history = replays.join(touched, replays["user_email"].eqNullSafe(touched["_touched"]), "left_semi")
     spec = USER_LISTENING_SUMMARY
@@ -173,7 +176,7 @@ def refresh_user_listening(spark: SparkSession, replays: DataFrame, store: Summa
             raise LoadRejected(f"run rejected, nothing published: {[tuple(r) for r in bad]}")
         merged = L.upsert(store.snapshot()[spec.name], L.stamp(L.conform(staged, spec), run_ts), spec.keys)
         merged.write.mode("errorifexists").parquet(f"{run_dir}/{spec.name}")
-        state = {CUTOFF_STATE: (latest or cutoff or run_ts).isoformat()}
+        state = {CUTOFF_STATE: latest if latest is not None else cutoff}
         store.commit(run_id, [spec.name], run_ts, state=state)
     except BaseException:
         if run_id not in store.committed_runs():

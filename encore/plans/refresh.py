@@ -136,7 +136,8 @@ def default_run_ts() -> dt.datetime:
 
 
 def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: SummaryStore,
-                   run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
+                   run_ts: dt.datetime | None = None, stop_after: str | None = None,
+                   run_id: str | None = None) -> DataFrame:
     """Check and publish filled batches (keyed by target name) into all five tables at once.
 
     Batches are written into a new run folder and read back, so the checks and the merge see
@@ -147,7 +148,7 @@ def load_summaries(spark: SparkSession, batches: dict[str, DataFrame], store: Su
     """
     run_ts = run_ts or default_run_ts()
     prior = store.snapshot()
-    run_id = store.new_run_id()
+    run_id = run_id or store.new_run_id()
     run_dir = store.run_path(run_id)
     try:
         return _stage_check_publish(spark, batches, store, prior, run_id, run_ts, stop_after)
@@ -203,7 +204,7 @@ def load_staged_summaries(spark: SparkSession, stage_root: str, store: SummarySt
 
 
 def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
-            run_ts: dt.datetime | None = None, stop_after: str | None = None) -> DataFrame:
+            run_ts: dt.datetime | None = None, stop_after: str | None = None, run_id: str | None = None) -> DataFrame:
     """Compute the five summaries from ``raw`` and publish them with ``load_summaries``.
 
     The replays are scanned and shuffled once: their per-(listener, title) totals are written to
@@ -215,7 +216,7 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
         totals = Q.listener_title_totals(raw.user_replays)
         totals.write.mode("errorifexists").parquet(shared)
         listener_titles = spark.read.schema(totals.schema).parquet(shared)
-        return load_summaries(spark, batches_of(raw, listener_titles), store, run_ts, stop_after)
+        return load_summaries(spark, batches_of(raw, listener_titles), store, run_ts, stop_after, run_id)
     finally:
         remove_own_dir(spark, shared)
 
@@ -286,10 +287,8 @@ def resume_refresh_after_stop(spark: SparkSession, root: str, run_ts: dt.datetim
     """
     store = _store(spark, root, store_root)
     raw = RawTables.read(spark, root)
-    before = set(store.uncommitted_runs())
-    refresh(spark, raw, store, run_ts, stop_after=stop_after)
-    abandoned = [r for r in store.uncommitted_runs() if r not in before]
+    abandoned = store.new_run_id()
+    refresh(spark, raw, store, run_ts, stop_after=stop_after, run_id=abandoned)
     report = refresh(spark, raw, store, run_ts)
-    for run_id in abandoned:
-        remove_own_dir(spark, store.run_path(run_id))
+    remove_own_dir(spark, store.run_path(abandoned))
     return report

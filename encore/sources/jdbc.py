@@ -30,13 +30,19 @@ SQL_TYPES = {
 }
 
 
-def create_table_sql(spec: TableSpec) -> str:
-    """CREATE TABLE IF NOT EXISTS for a target, with its primary key and foreign keys."""
+def create_table_sql(spec: TableSpec, dialect: str = "mysql") -> str:
+    """CREATE TABLE IF NOT EXISTS for a target, with its primary key and foreign keys.
+
+    On MySQL keys compare exactly (binary collation) and stamps keep microseconds.
+    """
     cols = []
     for f in spec.schema.fields:
         typ = SQL_TYPES[f.dataType]
+        exact = dialect == "mysql"
+        if exact and f.name in spec.keys:
+            typ += " CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
         if f.name == "last_updated":
-            typ += " DEFAULT CURRENT_TIMESTAMP"
+            typ += "(6) DEFAULT CURRENT_TIMESTAMP(6)" if exact else " DEFAULT CURRENT_TIMESTAMP"
         elif f.name in spec.keys:
             typ += " NOT NULL"
         cols.append(f"{f.name} {typ}")
@@ -79,7 +85,7 @@ def export_summaries(spark: SparkSession, batches: dict[str, DataFrame], url: st
                      dialect: str = "mysql") -> DataFrame:
     """Upsert filled, narrowed, stamped batches (keyed by target name) into the database.
 
-    Returns one row per table: batch keys written and rows in the table after the commit.
+    Returns one row per table: batch keys written and rows in the table after the merge.
     """
     tag = uuid.uuid4().hex[:8]
     staging = {name: f"{name}_stage_{tag}" for name in batches}
@@ -96,7 +102,7 @@ def export_summaries(spark: SparkSession, batches: dict[str, DataFrame], url: st
         stmt = conn.createStatement()
         try:
             for spec in TARGETS:
-                stmt.execute(create_table_sql(spec))
+                stmt.execute(create_table_sql(spec, dialect))
             upserted = {}
             for spec in TARGETS:
                 if spec.name in batches:
@@ -104,11 +110,11 @@ def export_summaries(spark: SparkSession, batches: dict[str, DataFrame], url: st
                     rs = stmt.executeQuery(f"SELECT COUNT(*) FROM {staging[spec.name]}")
                     rs.next()
                     upserted[spec.name] = rs.getLong(1)
-            conn.commit()
             for name in batches:
                 rs = stmt.executeQuery(f"SELECT COUNT(*) FROM {name}")
                 rs.next()
                 report.append((name, upserted[name], rs.getLong(1)))
+            conn.commit()
         except Exception:
             conn.rollback()
             raise

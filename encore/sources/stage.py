@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,21 @@ WRITE_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "emptyValue": '""', "quoteAll":
 READ_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
+def _marked(field: T.StructField) -> Column:
+    """Text that starts with a backslash gets one more, so that no value looks like the null marker."""
+    c = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, T.StringType):
+        return c
+    return F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(c).alias(field.name)
+
+
+def _unmarked(field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, T.StringType):
+        return c
+    return F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(c).alias(field.name)
+
+
 def write_stage(df: DataFrame, path: str, name: str | None = None) -> int:
     """Write ``df`` as CSV with a header into the new folder ``path``; return its rows.
 
@@ -43,6 +58,7 @@ def write_stage(df: DataFrame, path: str, name: str | None = None) -> int:
     """
     obs = Observation(f"stage_{name or 'rows'}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = observed.select(*[_marked(f) for f in df.schema.fields])
     observed.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     rows = int(obs.get["rows"])
     log.info("staged %s: %d rows at %s", name or path, rows, path)
@@ -62,7 +78,8 @@ def stage(df: DataFrame, root: str, name: str | None = None) -> tuple[int, str]:
 
 def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a staged CSV folder with its declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return rows.select(*[_unmarked(f) for f in schema.fields])
 
 
 def read_current_stage(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

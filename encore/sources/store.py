@@ -2,7 +2,7 @@
 
 Parquet has no transactions across tables, so every run writes the tables it changes into its
 own new folder ``<root>/runs/<run_id>/`` and becomes visible only when its commit marker is
-written last.  The marker is a manifest naming, for each of the five tables, the run folder
+written last, complete or not at all.  The marker is a manifest naming, for each of the five tables, the run folder
 that holds its current version (unchanged tables point at an earlier run), plus any state the
 job wants remembered, such as an incremental cutoff.  Readers resolve the newest committed
 manifest once and read all five tables through it, so they see either the old five tables or
@@ -41,10 +41,18 @@ class SummaryStore:
     def run_path(self, run_id: str) -> str:
         return f"{self.runs_dir}/{run_id}"
 
+    def _marker(self, run_id: str) -> dict | None:
+        """The run's manifest, or None while its marker is missing, empty or unreadable."""
+        text = read_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}")
+        try:
+            manifest = json.loads(text or "")
+        except ValueError:
+            return None
+        return manifest if isinstance(manifest, dict) and "tables" in manifest else None
+
     def committed_runs(self) -> list[str]:
-        """Run ids with a commit marker, oldest first."""
-        return [r for r in list_dirs(self.spark, self.runs_dir)
-                if path_exists(self.spark, f"{self.run_path(r)}/{COMMIT_MARKER}")]
+        """Run ids with a readable commit marker, oldest first."""
+        return [r for r in list_dirs(self.spark, self.runs_dir) if self._marker(r) is not None]
 
     def uncommitted_runs(self) -> list[str]:
         """Run folders without a commit marker: runs in progress, stopped or rejected."""
@@ -52,15 +60,13 @@ class SummaryStore:
         return [r for r in list_dirs(self.spark, self.runs_dir) if r not in committed]
 
     def current_run(self) -> str | None:
-        runs = self.committed_runs()
-        return runs[-1] if runs else None
+        """The newest committed run."""
+        return next((r for r in reversed(list_dirs(self.spark, self.runs_dir)) if self._marker(r) is not None), None)
 
     def manifest(self, run_id: str | None = None) -> dict:
         """The commit manifest of ``run_id`` (default: the newest committed run); empty before any."""
         run_id = run_id or self.current_run()
-        if run_id is None:
-            return {"tables": {}, "state": {}}
-        return json.loads(read_text(self.spark, f"{self.run_path(run_id)}/{COMMIT_MARKER}") or "{}")
+        return (self._marker(run_id) if run_id else None) or {"tables": {}, "state": {}}
 
     def new_run_id(self) -> str:
         """A run id that sorts after every earlier run started by this writer."""

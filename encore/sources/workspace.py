@@ -55,14 +55,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty when it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, failing if it already exists."""
+    """Create a small text file that appears complete or not at all; fail if it already exists."""
+    folder, _, name = path.rpartition("/")
     fs, p = _hadoop_path(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    _, partial = _hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(partial, p):
+        fs.delete(partial, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -99,3 +99,11 @@ def test_repeated_sketch_multiplies_counts(spark):
                .select(F.kll_sketch_get_n_double("r").alias("n"),
                        F.kll_sketch_get_quantile_double("r", F.lit(0.5)).alias("median")).first())
         assert row.n == 10 * times and row.median == 5.0
+
+
+def test_sample_does_not_depend_on_the_split(spark):
+    from encore.operators.approx import sample_per_key
+    rows = [(f"u{i % 3}", f"t{i % 40}") for i in range(600)]  # many identical rows
+    samples = [sorted(map(tuple, sample_per_key(spark.createDataFrame(rows[::step], "u string, t string").repartition(n), "u", 7, 3)
+                          .collect())) for step, n in ((1, 1), (-1, 9))]
+    assert samples[0] == samples[1] and len(samples[0]) == 21

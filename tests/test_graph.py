@@ -85,3 +85,16 @@ def test_components_match_union_find(spark, sf001, folder):
     got = {r.artist_name: (r.component, r.component_size)
            for r in graphs.artist_co_listening_components(spark, sf001).collect()}
     assert got == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    from pyspark.sql import functions as F
+
+    from encore.operators.components import component_links, connected_components
+    n = 3000
+    nodes = spark.range(n + 1).withColumnRenamed("id", "node")
+    chain = spark.range(n).select(((F.col("id") * 7) % n).alias("a"), ((F.col("id") * 7 + 7) % n).alias("b"))
+    labels = {r.label for r in connected_components(nodes, chain).collect()}
+    assert labels == {0, n}
+    with pytest.raises(RuntimeError):
+        component_links(chain, max_rounds=1)

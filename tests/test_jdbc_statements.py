@@ -12,7 +12,9 @@ def test_child_table_has_keys():
     assert "PRIMARY KEY (user_email, genre)" in ddl
     assert "FOREIGN KEY (user_email) REFERENCES user_listening_summary(user_email)" in ddl
     assert "FOREIGN KEY (genre) REFERENCES genre_popularity_summary(genre)" in ddl
-    assert "last_updated TIMESTAMP DEFAULT CURRENT_TIMESTAMP" in ddl
+    assert "last_updated TIMESTAMP(6) DEFAULT CURRENT_TIMESTAMP(6)" in ddl
+    assert "genre VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin NOT NULL" in ddl
+    assert "last_updated TIMESTAMP DEFAULT CURRENT_TIMESTAMP" in create_table_sql(schemas.ARTIST_SUMMARY, "merge")
     assert "play_count INT" in ddl and "avg_listen_duration FLOAT" in ddl
 
 

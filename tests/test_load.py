@@ -6,7 +6,9 @@ Rows built here (artists, listeners, playlists) are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -245,3 +247,31 @@ def test_loading_staged_csv_equals_direct_refresh(spark, sf001):
     for t in schemas.TARGETS:
         cols = t.schema.names
         assert _rows(staged_store.read(t.name), *cols) == _rows(direct_store.read(t.name), *cols)
+
+
+def test_an_empty_marker_publishes_nothing(spark, sf001):
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="store-"), seed=sf001)
+    R.refresh(spark, R.RawTables.read(spark, sf001), store, T0)
+    before, newest = store.manifest(), store.new_run_id()
+    os.makedirs(store.run_path(newest))
+    open(f"{store.run_path(newest)}/_COMMITTED", "w").close()  # made up: a writer that died while marking
+    assert store.manifest() == before and store.read("artist_summary").count() > 0
+
+
+def test_cutoff_is_the_same_instant_in_any_zone(spark):
+    from encore.plans import load_checks
+    from pyspark.sql import functions as F
+    store = SummaryStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = (spark.range(2).select(F.format_string("u%d@x", "id").alias("user_email"), F.lit("Home").alias("song_title"),
+                                  F.lit("1").alias("replay_duration"), F.timestamp_seconds(F.lit(10**9)).alias("played_at"),
+                                  F.timestamp_seconds(F.lit(10**9) + 300 * F.col("id")).alias("ingested_at")))
+    load_checks.refresh_user_listening(spark, rows.where("user_email = 'u0@x'"), store, run_ts=T0)
+    before, zone = os.environ.get("TZ"), "Asia/Tokyo"
+    try:
+        os.environ["TZ"] = zone
+        time.tzset()
+        after = load_checks.refresh_user_listening(spark, rows, store, run_ts=T0)
+        assert {r.user_email for r in after.collect()} == {"u0@x", "u1@x"}
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()

@@ -14,7 +14,7 @@ from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of
 
 # Awkward keys made up for the test: null, empty, look-alikes of null and numbers, spaces,
 # and text holding a comma, a quote and a line break.
-AWKWARD = [None, "", "NA", "N/A", "null", "007", " x ", 'a,"b"\nc', "tab\there", "ünï ©"]
+AWKWARD = [None, "", "NA", "N/A", "null", "007", " x ", 'a,"b"\nc', "tab\there", "ünï ©", "\\N", "\\\\N", "\\", "\\x"]
 
 
 def test_csv_round_trip_keeps_awkward_values(spark):
