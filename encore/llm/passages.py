@@ -11,35 +11,41 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import compress
+
 import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import run_hashes, split_words, word_hashes
+from encore.llm.words import run_hashes, split_words, text_blocks, word_hashes
 from encore.sources.workspace import stored
 
 #: Words of the passages that one automaton holds at most, unless a single document needs more.
 _AUTOMATON_WORDS = 100_000
+_BLOCK_CHARS = 1 << 19
 _NO_ID = -(1 << 63)
 
 
-def _windows(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and anchor of each window of ``size`` words."""
-    words = word_hashes([text], None)[0]
-    if len(words) < size:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+def _windows(texts: list, size: int):
+    """For each text, the hash and the anchor of each window of ``size`` words."""
     inner = (size + 1) // 2
-    runs = run_hashes(words, inner)
-    anchors = np.lib.stride_tricks.sliding_window_view(runs, size - inner + 1).min(axis=1)
-    return run_hashes(words, size).view(np.int64), anchors.view(np.int64)
+    none = np.empty(0, np.int64)
+    for block in text_blocks(texts, _BLOCK_CHARS):
+        for words in word_hashes(block, None):
+            if len(words) < size:
+                yield none, none
+                continue
+            anchors = np.lib.stride_tricks.sliding_window_view(run_hashes(words, inner), size - inner + 1).min(axis=1)
+            yield run_hashes(words, size).view(np.int64), anchors.view(np.int64)
 
 
 def _anchors(text: Column, size: int) -> Column:
     @F.pandas_udf("array<bigint>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(_windows(t, size)[1]) for t in texts], dtype=object)
+        return pd.Series([np.unique(anchors) for _, anchors in _windows(list(texts), size)], dtype=object)
 
     return of(text)
 
@@ -47,11 +53,8 @@ def _anchors(text: Column, size: int) -> Column:
 def _anchored_windows(text: Column, anchors: Column, size: int) -> Column:
     @F.pandas_udf("array<bigint>")
     def of(texts: pd.Series, shared: pd.Series) -> pd.Series:
-        out = []
-        for text, wanted in zip(texts, shared):
-            windows, own = _windows(text, size)
-            out.append(np.unique(windows[np.isin(own, wanted)]))
-        return pd.Series(out, dtype=object)
+        return pd.Series([np.unique(windows[np.isin(own, wanted)])
+                          for (windows, own), wanted in zip(_windows(list(texts), size), shared)], dtype=object)
 
     return of(text, anchors)
 
@@ -61,8 +64,8 @@ def _passages(text: Column, windows: Column, size: int) -> Column:
     @F.pandas_udf("array<string>")
     def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         out = []
-        for text, keep in zip(texts, wanted):
-            starts = np.flatnonzero(np.isin(_windows(text, size)[0], keep))
+        for text, keep, (own, _) in zip(texts, wanted, _windows(list(texts), size)):
+            starts = np.flatnonzero(np.isin(own, keep))
             words = split_words(text, None)
             # windows that follow one another make one passage; others overlap without joining into new windows
             cuts = np.flatnonzero(np.diff(starts) > 1) + 1
@@ -72,55 +75,60 @@ def _passages(text: Column, windows: Column, size: int) -> Column:
     return of(text, windows)
 
 
-def _located(texts: list, passages: list[list[str]], size: int) -> list[np.ndarray]:
-    """For each text, which words stand in a window of one of its passages."""
+def _located(texts: list[tuple[int, list[bytes]]], passages: dict[str, int], size: int) -> list[np.ndarray]:
+    """For each (doc, words), which words stand in a window of a passage that an earlier document owns."""
     numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    owners: dict[tuple[int, ...], set[int]] = {}
-    for i, own in enumerate(passages):
-        for passage in own:
-            ids = [numbers.setdefault(w, len(numbers) + 1) for w in split_words(passage, None)]
-            for window in zip(*(ids[k:] for k in range(size))):
-                owners.setdefault(window, set()).add(i)
-    for window, holders in owners.items():
-        automaton.add_word(window, holders)
-    if owners:
-        automaton.make_automaton()
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    owners = sorted(set(passages.values()))
+    place = {owner: i for i, owner in enumerate(owners)}
+    for passage, owner in passages.items():
+        ids = [numbers.setdefault(w, len(numbers) + 1) for w in split_words(passage, None)]
+        for window in zip(*(ids[k:] for k in range(size))):
+            automaton.add_word(window, place[owner])
+    automaton.make_automaton()
     out = []
-    for i, text in enumerate(texts):
-        ids = tuple(numbers.get(w, 0) for w in split_words(text, None))
-        covered = np.zeros(len(ids) + 1, np.int64)
-        if owners and len(ids) >= size:
-            for end, holders in automaton.iter(ids):
-                if i in holders:
-                    covered[end + 1 - size] += 1
-                    covered[end + 1] -= 1
+    for doc, words in texts:
+        covered = np.zeros(len(words) + 1, np.int64)
+        earlier = bisect_left(owners, doc)
+        ends = [end for end, owner in automaton.iter(tuple([numbers.get(w, 0) for w in words])) if owner < earlier]
+        np.add.at(covered, np.array(ends, np.int64) + 1 - size, 1)
+        np.add.at(covered, np.array(ends, np.int64) + 1, -1)
         out.append(np.cumsum(covered)[:-1] > 0)
     return out
 
 
-def _without(text: Column, passages: Column, size: int) -> Column:
+def _without(doc: Column, text: Column, passages: Column, size: int) -> Column:
     @F.pandas_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
-    def of(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
-        rows, block, held = [], [], 0
-
-        def flush():
-            for (text, _), gone in zip(block, _located([t for t, _ in block], [p for _, p in block], size)):
-                words = split_words(text, None)
-                kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
-                rows.append((kept.decode(), len(words), int(gone.sum())))
-
-        for text, own in zip(texts, known):
-            own = [] if own is None else list(own)
-            block.append((text, own))
-            held += sum(p.count(" ") + 1 for p in own)
+    def of(docs: pd.Series, texts: pd.Series, known: pd.Series) -> pd.DataFrame:
+        rows: list = [None] * len(texts)
+        block: list[tuple[int, int, list[bytes]]] = []
+        shared: dict[str, int] = {}
+        held = 0
+
+        def locate():
+            for (row, _, words), gone in zip(block, _located([b[1:] for b in block], shared, size)):
+                kept = b" ".join(compress(words, (~gone).tolist()))
+                rows[row] = (kept.decode(), len(words), int(gone.sum()))
+
+        for row, (doc, text, own) in enumerate(zip(docs, texts, known)):
+            words = split_words(text, None)
+            if own is None or not len(own):  # it shares no window with an earlier document
+                rows[row] = (b" ".join(words).decode(), len(words), 0)
+                continue
+            block.append((row, doc, words))
+            for passage in own:
+                if passage["text"] not in shared:
+                    shared[passage["text"]] = passage["first"]
+                    held += passage["text"].count(" ") + 1
+                shared[passage["text"]] = min(shared[passage["text"]], passage["first"])
             if held >= _AUTOMATON_WORDS:
-                flush()
-                block, held = [], 0
-        flush()
+                locate()
+                block, shared, held = [], {}, 0
+        if block:
+            locate()
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    return of(text, passages)
+    return of(doc, text, passages)
 
 
 def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
@@ -136,15 +144,16 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         return (pairs.groupBy("h").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .where("first < last").select("h", "first"))
 
-    anchors = docs.select("id", F.explode(_anchors(F.col("text"), size)).alias("h"))
+    anchors = stored(docs.select("id", _anchors(F.col("text"), size).alias("own")), "anchors").select("id", F.explode("own").alias("h"))
     shared = anchors.join(recurring(anchors), "h").groupBy("id").agg(F.collect_set("h").alias("anchors"))
     windows = stored(docs.join(shared, "id").select("id", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), size))
                                                     .alias("h")), "windows")
     placed = stored(windows.join(recurring(windows), "h").select("id", "h", "first"), "windows")
     origins = placed.where("id = first").groupBy("id").agg(F.collect_set("h").alias("windows"))
-    passages = stored(docs.join(origins, "id").dropDuplicates(["id"]).select(
-        F.col("id").alias("first"), _passages(F.col("text"), F.col("windows"), size).alias("passages")), "passages")
+    owned = docs.join(origins, "id").select(
+        F.col("id").alias("first"), F.explode(_passages(F.col("text"), F.col("windows"), size)).alias("text"))
+    passages = stored(owned.distinct(), "passages")
     needed = (placed.where("first < id").select("id", "first").distinct().join(passages, "first")
-              .groupBy("id").agg(F.flatten(F.collect_list("passages")).alias("passages")))
-    result = docs.join(needed, "id", "left").select("doc_id", _without(F.col("text"), F.col("passages"), size).alias("r"))
+              .groupBy("id").agg(F.collect_list(F.struct("first", "text")).alias("passages")))
+    result = docs.join(needed, "id", "left").select("doc_id", _without(F.col("id"), F.col("text"), F.col("passages"), size).alias("r"))
     return result.select("doc_id", "r.*")
