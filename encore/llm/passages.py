@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from encore.llm.words import run_hashes, split_words, text_blocks, word_hashes
 from encore.sources.workspace import stored
 
-#: Words of the passages that one automaton holds at most, unless a single document needs more.
-_AUTOMATON_WORDS = 100_000
+#: Words of the passages that one automaton is made from at most, unless a single document needs more.
+_AUTOMATON_WORDS = 500_000
 _BLOCK_CHARS = 1 << 19
 _NO_ID = -(1 << 63)
 
@@ -75,19 +75,27 @@ def _passages(text: Column, windows: Column, size: int) -> Column:
     return of(text, windows)
 
 
-def _located(texts: list[tuple[int, list[bytes]]], passages: dict[str, int], size: int) -> list[np.ndarray]:
-    """For each (doc, words), which words stand in a window of a passage that an earlier document owns."""
+def _located(texts: list[tuple[int, str, list[bytes]]], passages: dict[str, int], size: int) -> list[np.ndarray]:
+    """For each (doc, text, words), which words stand in a window of a passage that an earlier document owns.
+
+    Windows whose hash none of the texts has stay out of the automaton.
+    """
+    present = np.unique(np.concatenate([h for h, _ in _windows([t for _, t, _ in texts], size)]))
     numbers: dict[bytes, int] = {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
     owners = sorted(set(passages.values()))
     place = {owner: i for i, owner in enumerate(owners)}
-    for passage, owner in passages.items():
-        ids = [numbers.setdefault(w, len(numbers) + 1) for w in split_words(passage, None)]
-        for window in zip(*(ids[k:] for k in range(size))):
-            automaton.add_word(window, place[owner])
+    for (passage, owner), (hashes, _) in zip(passages.items(), _windows(list(passages), size)):
+        starts = np.flatnonzero(np.isin(hashes, present)).tolist()
+        if starts:
+            ids = [numbers.setdefault(w, len(numbers) + 1) for w in split_words(passage, None)]
+            for at in starts:
+                automaton.add_word(tuple(ids[at:at + size]), place[owner])
+    if not numbers:
+        return [np.zeros(len(words), bool) for _, _, words in texts]
     automaton.make_automaton()
     out = []
-    for doc, words in texts:
+    for doc, _, words in texts:
         covered = np.zeros(len(words) + 1, np.int64)
         earlier = bisect_left(owners, doc)
         ends = [end for end, owner in automaton.iter(tuple([numbers.get(w, 0) for w in words])) if owner < earlier]
@@ -101,12 +109,12 @@ def _without(doc: Column, text: Column, passages: Column, size: int) -> Column:
     @F.pandas_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def of(docs: pd.Series, texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         rows: list = [None] * len(texts)
-        block: list[tuple[int, int, list[bytes]]] = []
+        block: list[tuple[int, int, str, list[bytes]]] = []
         shared: dict[str, int] = {}
         held = 0
 
         def locate():
-            for (row, _, words), gone in zip(block, _located([b[1:] for b in block], shared, size)):
+            for (row, _, _, words), gone in zip(block, _located([b[1:] for b in block], shared, size)):
                 kept = b" ".join(compress(words, (~gone).tolist()))
                 rows[row] = (kept.decode(), len(words), int(gone.sum()))
 
@@ -115,7 +123,7 @@ def _without(doc: Column, text: Column, passages: Column, size: int) -> Column:
             if own is None or not len(own):  # it shares no window with an earlier document
                 rows[row] = (b" ".join(words).decode(), len(words), 0)
                 continue
-            block.append((row, doc, words))
+            block.append((row, doc, text, words))
             for passage in own:
                 if passage["text"] not in shared:
                     shared[passage["text"]] = passage["first"]
