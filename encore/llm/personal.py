@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.words import run_hashes, word_hashes
 from encore.sources.workspace import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -67,14 +68,15 @@ def entities(text: str | None) -> list[tuple[int, int, int]]:
 
 
 def _found(text: Column) -> Column:
-    """Entities of a text, and for each its value and a hash of the words around it."""
+    """Entities of a text, and for each its value and a hash that near copies of the text share."""
     @F.pandas_udf(f"struct<spans:{_SPANS},seen:array<struct<entity:string,context:bigint>>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             spans = entities(text)
-            seen = [{"entity": text[a:b], "context": xxhash.xxh64_intdigest(text[max(0, a - 30):a] + "|" + text[b:b + 30]) >> 1}
-                    for a, _, b in spans]
+            # near copies mostly share their smallest shingle hash
+            context = int(run_hashes(word_hashes([text])[0], 5).min() >> np.uint64(1)) if spans else 0
+            seen = [{"entity": text[a:b], "context": context} for a, _, b in spans]
             rows.append(([{"start": a, "rank": r, "end": b} for a, r, b in spans], seen))
         return pd.DataFrame(rows, columns=["spans", "seen"])
 
@@ -102,7 +104,7 @@ def revealing_terms(documents: DataFrame, seen: DataFrame, disclosure: float, mi
     """(id, terms): for each document the terms in it that reveal some entity.
 
     ``seen`` has id, entity, context.  A term counts if it stands with the entity in at least
-    ``min_contexts`` different surroundings, so copies of one document are no evidence, and if it
+    ``min_contexts`` texts of different origin, so copies of one document are no evidence, and if it
     reveals at least the share ``disclosure`` of the entity's information content.
     """
     often = (seen.groupBy("entity").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("n_entity"))

@@ -36,8 +36,8 @@ def test_entities(text):
 
 def test_terms_that_reveal(documents):
     rows = list(ODD)
-    for i in range(5):  # the nickname stands only beside the address, in different surroundings
-        rows.append((100 + i, f"Text number {'abcdefg'[i] * 5} and more: write to Sparrowhawk at ada@example.org {'hijklmn'[i] * 5} today"))
+    for i in range(5):  # the nickname stands only beside the address, in different texts
+        rows.append((100 + i, " ".join(f"{c}{i}" for c in "abcdefghijklmnopqrstuvwxyz") + " Sparrowhawk at ada@example.org today"))
     rows += [(200 + i, f"ordinary words today and more text {i}") for i in range(60)]
     rows += [(300, "Only the name Sparrowhawk here"), (301, None)]
     rows += [(400 + i, "a copied page: bob@example.org plus Uncommonword") for i in range(9)]
