@@ -11,8 +11,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from itertools import compress
+from collections import defaultdict
+from itertools import chain, compress, islice
 
 import ahocorasick
 import numpy as np
@@ -26,6 +26,9 @@ from encore.sources.workspace import stored
 #: Words of the passages that one automaton is made from at most, unless a single document needs more.
 _AUTOMATON_WORDS = 500_000
 _BLOCK_CHARS = 1 << 19
+#: Found blocks whose surroundings are compared at a time.
+_COMPARED = 1 << 17
+_LETTERS = np.random.default_rng(5).integers(0, 64, 1 << 16)
 _NO_ID = -(1 << 63)
 
 
@@ -75,46 +78,79 @@ def _passages(text: Column, windows: Column, size: int) -> Column:
     return of(text, windows)
 
 
-def _located(texts: list[tuple[int, str, list[bytes]]], passages: dict[str, int], size: int) -> list[np.ndarray]:
-    """For each (doc, text, words), which words stand in a window of a passage that an earlier document owns.
+def _numbered(parts: list[list[int]], gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """All parts in one array, a ``gap`` after each, and where each part starts."""
+    lengths = np.array([len(p) + 1 for p in parts])
+    return np.fromiter(chain.from_iterable(chain(p, (gap,)) for p in parts), np.int64, lengths.sum()), np.cumsum(lengths) - lengths
 
-    Windows whose hash none of the texts has stay out of the automaton.
+
+def _letters(numbers: np.ndarray) -> str:
+    """One of 64 characters for each number, and another for all negative ones.
+
+    An automaton's state searches its next characters one by one, so they must be few.
     """
-    present = np.unique(np.concatenate([h for h, _ in _windows([t for _, t, _ in texts], size)]))
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    owners = sorted(set(passages.values()))
-    place = {owner: i for i, owner in enumerate(owners)}
-    for (passage, owner), (hashes, _) in zip(passages.items(), _windows(list(passages), size)):
-        starts = np.flatnonzero(np.isin(hashes, present)).tolist()
-        if starts:
-            ids = [numbers.setdefault(w, len(numbers) + 1) for w in split_words(passage, None)]
-            for at in starts:
-                automaton.add_word(tuple(ids[at:at + size]), place[owner])
-    if not numbers:
-        return [np.zeros(len(words), bool) for _, _, words in texts]
+    return np.where(numbers < 0, 64, _LETTERS[numbers & (len(_LETTERS) - 1)]).astype(np.uint8).tobytes().decode("ascii")
+
+
+def _located(texts: list[tuple[int, list[bytes]]], passages: dict[str, int], size: int) -> list[np.ndarray]:
+    """For each (doc, words), which words stand in a window of a passage that an earlier document owns.
+
+    The automaton holds the passages cut into blocks so short that every window has a whole one.  Where a
+    block is found, the words around it are compared with those around it in the passage.
+    """
+    step = (size + 1) // 2
+    around = size - step
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    known, heads = _numbered([list(map(numbers.__getitem__, split_words(p, None))) for p in passages], -1)
+    owners = np.repeat(np.fromiter(passages.values(), np.int64, len(passages)), np.diff(heads, append=len(known)))
+    heads = np.repeat(heads, np.diff(heads, append=len(known)))
+    at = np.arange(len(known))
+    known = np.pad(known, (around, size), constant_values=-1)
+    blocks = at[(at - heads) % step == 0]
+    blocks = blocks[(np.lib.stride_tricks.sliding_window_view(known, step)[around + blocks] >= 0).all(axis=1)]
+    # equal surroundings count once, for their first owner
+    blocks = blocks[np.argsort(owners[blocks], kind="stable")]
+    places = np.lib.stride_tricks.sliding_window_view(known, size + around)
+    contexts = np.sort(np.unique(places[blocks], axis=0, return_index=True)[1])
+    owners, places = owners[blocks[contexts]], places[blocks[contexts]]
+
+    letters = _letters(places[:, around:size].ravel())
+    holding: dict[str, list[int]] = {}
+    for i in range(len(places)):
+        holding.setdefault(letters[i * step:(i + 1) * step], []).append(i)
+    automaton = ahocorasick.Automaton()
+    for block, where in holding.items():
+        automaton.add_word(block, where)
     automaton.make_automaton()
-    out = []
-    for doc, _, words in texts:
-        covered = np.zeros(len(words) + 1, np.int64)
-        earlier = bisect_left(owners, doc)
-        ends = [end for end, owner in automaton.iter(tuple([numbers.get(w, 0) for w in words])) if owner < earlier]
-        np.add.at(covered, np.array(ends, np.int64) + 1 - size, 1)
-        np.add.at(covered, np.array(ends, np.int64) + 1, -1)
-        out.append(np.cumsum(covered)[:-1] > 0)
-    return out
+
+    data, heads = _numbered([[numbers.get(w, -2) for w in words] for _, words in texts], -3)
+    docs = np.repeat(np.array([doc for doc, _ in texts], np.int64), np.diff(heads, append=len(data)))
+    around_hit = np.lib.stride_tricks.sliding_window_view(np.pad(data, (around, size), constant_values=-3), size + around)
+    found = np.zeros(len(data) + around + size, bool)
+    hits = ((end - step + 1, i) for end, where in automaton.iter(_letters(data)) for i in where)
+    while some := list(islice(hits, _COMPARED)):
+        start, context = np.array(some, np.int64).T
+        earlier = owners[context] < docs[start]
+        start, context = start[earlier], context[earlier]
+        differ = np.pad(np.cumsum(around_hit[start] != places[context], axis=1), ((0, 0), (1, 0)))
+        hit, shift = np.nonzero(differ[:, size:] == differ[:, :around + 1])
+        found[start[hit] + shift] = True  # shifted by ``around``
+    starts = np.cumsum(found)
+    covered = starts[around:around + len(data)] > np.pad(starts, (size, 0))[around:around + len(data)]
+    return [covered[head:head + len(words)] for head, (_, words) in zip(heads, texts)]
 
 
 def _without(doc: Column, text: Column, passages: Column, size: int) -> Column:
     @F.pandas_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def of(docs: pd.Series, texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         rows: list = [None] * len(texts)
-        block: list[tuple[int, int, str, list[bytes]]] = []
+        block: list[tuple[int, int, list[bytes]]] = []
         shared: dict[str, int] = {}
         held = 0
 
         def locate():
-            for (row, _, _, words), gone in zip(block, _located([b[1:] for b in block], shared, size)):
+            for (row, _, words), gone in zip(block, _located([b[1:] for b in block], shared, size)):
                 kept = b" ".join(compress(words, (~gone).tolist()))
                 rows[row] = (kept.decode(), len(words), int(gone.sum()))
 
@@ -123,7 +159,7 @@ def _without(doc: Column, text: Column, passages: Column, size: int) -> Column:
             if own is None or not len(own):  # it shares no window with an earlier document
                 rows[row] = (b" ".join(words).decode(), len(words), 0)
                 continue
-            block.append((row, doc, text, words))
+            block.append((row, doc, words))
             for passage in own:
                 if passage["text"] not in shared:
                     shared[passage["text"]] = passage["first"]
