@@ -32,23 +32,33 @@ _LETTERS = np.random.default_rng(5).integers(0, 64, 1 << 16)
 _NO_ID = -(1 << 63)
 
 
-def _windows(texts: list, size: int):
-    """For each text, the hash and the anchor of each window of ``size`` words."""
-    inner = (size + 1) // 2
-    none = np.empty(0, np.int64)
+def _hashed(texts: list):
+    """The word hashes of each text."""
     for block in text_blocks(texts, _BLOCK_CHARS):
-        for words in word_hashes(block, None):
-            if len(words) < size:
-                yield none, none
-                continue
-            anchors = np.lib.stride_tricks.sliding_window_view(run_hashes(words, inner), size - inner + 1).min(axis=1)
-            yield run_hashes(words, size).view(np.int64), anchors.view(np.int64)
+        yield from word_hashes(block, None)
+
+
+def _windows(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each window of ``size`` words."""
+    return run_hashes(words, size).view(np.int64) if len(words) >= size else np.empty(0, np.int64)
+
+
+def _window_anchors(words: np.ndarray, size: int) -> np.ndarray:
+    """The anchor of each window of ``size`` words."""
+    if len(words) < size:
+        return np.empty(0, np.int64)
+    inner = (size + 1) // 2
+    least, runs = run_hashes(words, inner), 1
+    while runs < size - inner + 1:
+        step = min(runs, size - inner + 1 - runs)
+        least, runs = np.minimum(least[:-step], least[step:]), runs + step
+    return least.view(np.int64)
 
 
 def _anchors(text: Column, size: int) -> Column:
     @F.pandas_udf("array<bigint>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(anchors) for _, anchors in _windows(list(texts), size)], dtype=object)
+        return pd.Series([np.unique(_window_anchors(words, size)) for words in _hashed(list(texts))], dtype=object)
 
     return of(text)
 
@@ -56,8 +66,8 @@ def _anchors(text: Column, size: int) -> Column:
 def _anchored_windows(text: Column, anchors: Column, size: int) -> Column:
     @F.pandas_udf("array<bigint>")
     def of(texts: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(windows[np.isin(own, wanted)])
-                          for (windows, own), wanted in zip(_windows(list(texts), size), shared)], dtype=object)
+        return pd.Series([np.unique(_windows(words, size)[np.isin(_window_anchors(words, size), wanted)])
+                          for words, wanted in zip(_hashed(list(texts)), shared)], dtype=object)
 
     return of(text, anchors)
 
@@ -67,8 +77,8 @@ def _passages(text: Column, windows: Column, size: int) -> Column:
     @F.pandas_udf("array<string>")
     def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         out = []
-        for text, keep, (own, _) in zip(texts, wanted, _windows(list(texts), size)):
-            starts = np.flatnonzero(np.isin(own, keep))
+        for text, keep, hashes in zip(texts, wanted, _hashed(list(texts))):
+            starts = np.flatnonzero(np.isin(_windows(hashes, size), keep))
             words = split_words(text, None)
             # windows that follow one another make one passage; others overlap without joining into new windows
             cuts = np.flatnonzero(np.diff(starts) > 1) + 1
