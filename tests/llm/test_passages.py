@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from encore.llm.passages import drop_repeated_passages
+from encore.llm.passages import _located, drop_repeated_passages
 from tests.llm.conftest import ODD
 
 
@@ -41,3 +41,22 @@ def test_matches_brute_force(documents):
     assert got == sorted(brute(rows), key=str)
     assert sum(r[3] for r in got) > 300
     assert drop_repeated_passages(documents([])).count() == 0
+
+
+def test_located_words_match_brute_force():
+    rng = random.Random(1)
+    for _ in range(500):
+        size, letters = rng.choice([1, 2, 3, 4, 5, 13]), "abcdefgh"[:rng.choice([1, 2, 3, 8])]
+        passages = {" ".join(rng.choices(letters, k=rng.randint(size, 5 * size))): rng.randrange(6) for _ in range(4)}
+        texts = []
+        for _ in range(4):
+            own, copied = rng.choices(letters, k=rng.randrange(40)), rng.choice(list(passages)).split()
+            texts.append((rng.randrange(7), " ".join(own[:5] + copied[rng.randrange(3):] + own[5:]).encode().split()))
+        for (doc, words), gone in zip(texts, _located(texts, passages, size)):
+            earlier = [p.encode().split() for p, owner in passages.items() if owner < doc]
+            known = {tuple(p[i:i + size]) for p in earlier for i in range(len(p) - size + 1)}
+            wanted = [False] * len(words)
+            for i in range(len(words) - size + 1):
+                if tuple(words[i:i + size]) in known:
+                    wanted[i:i + size] = [True] * size
+            assert gone.tolist() == wanted
