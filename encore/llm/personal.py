@@ -83,16 +83,24 @@ def _found(text: Column) -> Column:
     return of(text)
 
 
-def _term_spans(text: Column, terms: Column) -> Column:
+def _with_terms(text: Column, base: Column, terms: Column) -> Column:
+    """The spans ``base`` and those of ``terms`` that lie outside them, in text order."""
     @F.pandas_udf(_SPANS)
-    def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    def of(texts: pd.Series, bases: pd.Series, wanted: pd.Series) -> pd.Series:
         out = []
-        for text, own in zip(texts, wanted):
-            own = set(own)
-            out.append([{"start": m.start(), "rank": 4, "end": m.end()} for m in _TERM.finditer(text or "") if m[0].lower() in own])
+        for text, base, own in zip(texts, bases, wanted):
+            spans, own, at = list(base), set(own), 0
+            ends = np.maximum.accumulate([s["end"] for s in base]) if own and len(base) else []
+            for m in _TERM.finditer(text or "") if own else ():
+                # of the entities that start before the term's end, none may reach into it
+                while at < len(base) and base[at]["start"] < m.end():
+                    at += 1
+                if m[0].lower() in own and not (at and ends[at - 1] > m.start()):
+                    spans.append({"start": m.start(), "rank": KINDS.index("term"), "end": m.end()})
+            out.append(sorted(spans, key=lambda s: (s["start"], s["rank"], s["end"])))
         return pd.Series(out, dtype=object)
 
-    return of(text, terms)
+    return of(text, base, terms)
 
 
 def _terms(text: Column) -> Column:
@@ -100,31 +108,50 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)([\p{L}]{4,})"), 1))
 
 
-def revealing_terms(documents: DataFrame, seen: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
+def revealing_terms(documents: DataFrame, found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
     """(id, terms): for each document the terms in it that reveal some entity.
 
-    ``seen`` has id, entity, context.  A term counts if it stands with the entity in at least
-    ``min_contexts`` texts of different origin, so copies of one document are no evidence, and if it
-    reveals at least the share ``disclosure`` of the entity's information content.
+    ``found`` has id, seen (entity, context) and terms of every text with an entity.  A term reveals an
+    entity if their pointwise mutual information is at least the share ``disclosure`` of the entity's
+    information content, however few texts hold the entity.  Copies of one document are no evidence:
+    unless the two stand together in at least ``min_contexts`` texts of different origin, each origin
+    counts once, while the term is counted in all documents.
     """
-    often = (seen.groupBy("entity").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("n_entity"))
-             .where(F.col("contexts") >= min_contexts))
-    near = seen.join(often, "entity").select("id", "entity", "context", "n_entity").distinct()
-    together = (documents.join(near, "id").select("id", "entity", "context", "n_entity", F.explode(_terms(F.col("text"))).alias("term"))
-                .groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("n_both"),
-                                               F.first("n_entity").alias("n_entity"))
-                .where(F.col("contexts") >= min_contexts))
-    together = stored(together, "terms")
-    if together.isEmpty():
-        return documents.sparkSession.createDataFrame([], "id bigint, terms array<string>")
     total = documents.count()
-    holding = documents.select("id", F.explode(_terms(F.col("text"))).alias("term")).join(together.select("term").distinct(), "term")
-    holding = stored(holding.distinct(), "terms")
-    counts = holding.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    rows = found.select("id", F.explode("seen").alias("s")).select("id", "s.*").distinct()
+    places = stored(rows.groupBy("entity").agg(
+        F.count_distinct("id").alias("n_entity"), F.bit_xor(F.xxhash64("id", "context")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit(1), "id", "context")).alias("h2")), "entities")
+    most = places.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return documents.sparkSession.createDataFrame([], "id bigint, terms array<string>")
+    # entities of the same texts reveal and are revealed alike, so a list of addresses counts as one
+    near = rows.join(places, "entity").select("id", "context", "n_entity", "h1", "h2").distinct()
+    holding = documents.select("id", F.explode(_terms(F.col("text"))).alias("term"))
+    if not documents.groupBy("id").count().where("count > 1").isEmpty():
+        holding = holding.distinct()
+
+    def reach(n_entity: Column) -> Column:
+        """The most documents that a revealing term can stand in (with room for rounding)."""
+        return 1.001 * n_entity * F.pow(total / n_entity, F.lit(1 - disclosure))
+
+    counts = stored(holding.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"), F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where(F.col("n_term") <= reach(F.lit(most))), "terms")
+    own = found.select("id", F.explode("terms").alias("term")).distinct()
+    together = (own.join(counts, "term").join(near, "id").where(F.col("n_term") <= reach(F.col("n_entity")))
+                .groupBy("h1", "h2", "n_entity", "term", "n_term", "first", "last")
+                .agg(F.count_distinct("id").alias("n_both"), F.count_distinct("context").alias("contexts")))
+    joint = F.when(F.col("contexts") >= min_contexts, F.col("n_both")).otherwise(F.least("contexts", "n_both"))
     information = F.log2(F.lit(float(total)) / F.col("n_entity"))
-    shared = F.log2(F.lit(float(total)) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
-    telling = together.join(counts, "term").where((information > 0) & (shared >= disclosure * information)).select("term").distinct()
-    return holding.join(telling, "term").groupBy("id").agg(F.collect_set("term").alias("terms"))
+    shared = F.log2(F.lit(float(total)) * joint / (F.col("n_entity") * F.col("n_term")))
+    telling = stored(together.where((information > 0) & (shared >= disclosure * information))
+                     .select("term", "n_term", "first", "last").distinct(), "terms")
+    # the first and last document are all that hold a term of at most two
+    held = telling.where("n_term <= 2").select(F.explode(F.array_distinct(F.array("first", "last"))).alias("id"), "term")
+    wider = stored(telling.where("n_term > 2").select("term"), "terms")  # its size is known, so a small one is broadcast
+    if not wider.isEmpty():
+        held = held.unionByName(holding.join(wider, "term").select("id", "term"))
+    return held.groupBy("id").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(documents: DataFrame, disclosure: float = 0.9, min_contexts: int = 3) -> DataFrame:
@@ -135,15 +162,13 @@ def find_personal_data(documents: DataFrame, disclosure: float = 0.9, min_contex
     treated alike.
     """
     docs = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id"))
-    found = stored(docs.select("id", _found(F.col("text")).alias("f")).where(F.size("f.spans") > 0).distinct(), "personal")
-    terms = revealing_terms(docs, found.select("id", F.explode("f.seen").alias("s")).select("id", "s.*"), disclosure, min_contexts)
-    base = found.select("id", F.col("f.spans").alias("base")).dropDuplicates(["id"])
-    none = F.array().cast(_SPANS)
-    extra = stored(docs.join(terms, "id").select("id", _term_spans(F.col("text"), F.col("terms")).alias("extra")), "personal")
-    marked = docs.join(base, "id", "left").join(extra.dropDuplicates(["id"]), "id", "left")
-    marked = marked.withColumns({"base": F.coalesce("base", none), "extra": F.coalesce("extra", none)})
-    apart = F.filter("extra", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return marked.select("doc_id", "text", "base", F.array_sort(F.concat("base", apart)).alias("spans"))
+    found = docs.select("id", "text", _found(F.col("text")).alias("f")).where(F.size("f.spans") > 0)
+    found = stored(found.select("id", "f.spans", "f.seen", _terms(F.col("text")).alias("terms")).distinct(), "personal")
+    terms = stored(revealing_terms(docs, found, disclosure, min_contexts), "personal")
+    base = found.select("id", F.col("spans").alias("base")).dropDuplicates(["id"])
+    marked = docs.join(base.join(terms, "id", "full"), "id", "left").withColumns({
+        "base": F.coalesce("base", F.array().cast(_SPANS)), "terms": F.coalesce("terms", F.array().cast("array<string>"))})
+    return marked.select("doc_id", "text", "base", _with_terms(F.col("text"), F.col("base"), F.col("terms")).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

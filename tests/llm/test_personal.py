@@ -48,3 +48,13 @@ def test_terms_that_reveal(documents):
     assert got[403]["clean"] == "a copied page: [email] plus Uncommonword"
     assert got[301]["clean"] is None and not got[230]["spans"] and len(KINDS) == 5
     assert found.count() == len(rows) and find_personal_data(documents([])).count() == 0
+
+
+def test_terms_beside_an_address_seen_once_or_twice(documents):
+    rows = [(i, f"ordinary words today and more text {i}") for i in range(3000)]
+    rows += [(5000, "ordinary words today and Kestrelwing at eve@example.org"), (5001, "more text: Kestrelwing"),
+             (5002, "today Ospreyfeather, max@example.org, more words"), (5003, "ordinary text by max@example.org and Ospreyfeather")]
+    found = find_personal_data(documents(rows)).where("doc_id >= 5000")
+    clean = {r["doc_id"]: r["clean"] for r in found.select("doc_id", redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert clean == {5000: "ordinary words today and [term] at [email]", 5001: "more text: [term]",
+                     5002: "today [term], [email], more words", 5003: "ordinary text by [email] and [term]"}
