@@ -1,7 +1,8 @@
 """URL filtering: host and path rules first, then gradient-boosted trees on the URL's wording.
 
 The trees see lengths, depth, digit share, entropy, parameter counts and how often labelled URLs under
-the same host suffixes were bad.  Features are DataFrame expressions; training reads a bounded sample.
+the same host suffixes were bad.  Features are DataFrame expressions.  The suffixes are counted over all
+labelled URLs; only the trees are fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.sources.workspace import stored
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ["length", "host_length", "depth", "host_labels", "digit_ratio", "hyphens", "entropy", "parameters",
             "bad_share_2", "seen_2", "bad_share_3", "seen_3"]
@@ -63,7 +66,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
 
 @dataclass
 class UrlModel:
-    """Fitted trees with the suffix statistics that they were fitted on."""
+    """Fitted trees, and for each suffix length how many labelled URLs a suffix has (``seen_n``) and how many are bad."""
 
     trees: GBTClassificationModel | None
     suffixes: dict[int, DataFrame]
@@ -72,41 +75,49 @@ class UrlModel:
     def features(self, urls: DataFrame) -> DataFrame:
         out = _lexical(urls)
         for n, table in self.suffixes.items():
-            out = (out.join(F.broadcast(table), f"suffix_{n}", "left")
-                   .fillna({f"bad_share_{n}": self.base, f"seen_{n}": 0.0}))
+            out = out.join(table, f"suffix_{n}", "left").fillna(0.0, [f"bad_{n}", f"seen_{n}"])
+            out = out.withColumn(f"bad_share_{n}", (F.col(f"bad_{n}") + self.base) / (F.col(f"seen_{n}") + 1))
         return out
 
     def bad_probability(self, urls: DataFrame) -> DataFrame:
         """(key, bad): for each row of ``urls`` (``key``, ``url``) the probability that it is bad."""
+        known = self.features(urls)
         if self.trees is None:
-            return urls.select("key", F.lit(self.base).alias("bad"))
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(self.features(urls))
+            return known.select("key", F.when(F.col("seen_3") > 0, F.col("bad_share_3")).otherwise(F.col("bad_share_2")).alias("bad"))
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
         scored = self.trees.transform(vectors.select("key", "features"))
         return scored.select("key", vector_to_array("probability")[1].alias("bad"))
 
 
+def _by_suffix(urls: DataFrame, n: int) -> DataFrame:
+    host, _ = url_parts(F.col("url"))
+    return urls.groupBy(_suffix(host, n).alias(f"suffix_{n}")).agg(F.sum("bad").alias(f"bad_{n}"), F.sum("seen").alias(f"seen_{n}"))
+
+
 def train_urls(labelled: DataFrame, max_urls: int = 20_000, rounds: int = 10, depth: int = 4) -> UrlModel:
-    """Fit on at most ``max_urls`` rows of ``labelled`` (``url``, ``bad`` 0 or 1), drawn by a hash of the URL.
+    """Learn from ``labelled`` (``url``, ``bad`` 0 or 1): suffix statistics from all rows, trees from a sample.
 
-    Half of the sample gives the suffix statistics, the other half the trees, so the trees learn how far
-    to trust the statistics on new URLs.  With one kind of label only, its share is the answer.
+    The sample holds at most ``max_urls`` different URLs, and about half of them at most, drawn by a hash;
+    a URL with several labels has the more frequent one.  While the trees are fitted, the sample's own labels
+    are taken out of the statistics, so the trees learn how far to trust these on new URLs.  If the sample
+    has one kind of label only, the statistics alone decide.
     """
-    drawn = (labelled.where(F.col("url").isNotNull() & F.col("bad").isin(0, 1))
-             .select("url", F.col("bad").cast("double").alias("label"))
-             .orderBy(F.xxhash64("url"), "url", "label").limit(max_urls)
-             .withColumn("half", F.pmod(F.xxhash64("url", F.lit(1)), F.lit(2))))
-    spark = labelled.sparkSession
-    drawn = spark.createDataFrame(drawn.toPandas(), "url string, label double, half bigint")  # a bounded sample, drawn once
-    base = drawn.agg(F.avg("label")).first()[0]
-    known = _lexical(drawn.where("half = 0"))
-    suffixes = {n: known.groupBy(f"suffix_{n}").agg(
-        ((F.sum("label") + (base or 0.0)) / (F.count(F.lit(1)) + 1)).alias(f"bad_share_{n}"),
-        F.count(F.lit(1)).cast("double").alias(f"seen_{n}")) for n in (2, 3)}
-    model = UrlModel(None, suffixes, base or 0.0)
-    taught = drawn.where("half = 1")
-    if taught.select("label").distinct().count() < 2:
+    known = stored(labelled.where(F.col("url").isNotNull() & F.col("bad").isin(0, 1)).groupBy("url").agg(
+        F.sum(F.col("bad").cast("double")).alias("bad"), F.count(F.lit(1)).cast("double").alias("seen")), "urls")
+    base = known.agg(F.sum("bad") / F.sum("seen")).first()[0] or 0.0
+    model = UrlModel(None, {n: stored(_by_suffix(known, n), "urls") for n in (2, 3)}, base)
+    drawn = known.where(F.pmod(F.xxhash64("url", F.lit(1)), F.lit(2)) == 1).orderBy(F.xxhash64("url"), "url").limit(max_urls)
+    taught = labelled.sparkSession.createDataFrame(drawn.toPandas(), known.schema)  # a bounded sample, drawn once
+    label = (2 * F.col("bad") >= F.col("seen")).cast("double").alias("label")
+    if taught.select(label).distinct().count() < 2:
         return model
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(model.features(taught))
+    others = {}
+    for n, table in model.suffixes.items():
+        own = _by_suffix(taught, n).withColumnsRenamed({f"bad_{n}": "own_bad", f"seen_{n}": "own_seen"})
+        others[n] = table.join(own, f"suffix_{n}").select(
+            f"suffix_{n}", (F.col(f"bad_{n}") - F.col("own_bad")).alias(f"bad_{n}"), (F.col(f"seen_{n}") - F.col("own_seen")).alias(f"seen_{n}"))
+    known_to_trees = UrlModel(None, others, base).features(taught.select("url", label))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known_to_trees)
     model.trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=1).fit(vectors.select("features", "label"))
     return model
 

@@ -45,3 +45,14 @@ def test_rules_and_trees(spark):
     one_kind = train_urls(spark.createDataFrame([("http://a", 0)], "url string, bad int"))
     assert judge_urls(pages, "page_id", [], one_kind).where("verdict = 'allow'").count() == len(URLS)
     assert judge_urls(pages.limit(0), "page_id", RULES, model).count() == 0
+
+
+def test_every_labelled_host_counts(spark):
+    def url(host, page):  # made-up hosts whose names say nothing about them
+        return f"https://www.h{host * 7919 % 10007:05d}.example{host % 7}.test/page/{page}"
+
+    known = [(url(h, p), h // 3 % 2) for h in range(1500) for p in range(4)] + [(url(0, 0), 0)] * 3000
+    model = train_urls(spark.createDataFrame(known, "url string, bad int"), max_urls=600)
+    new = spark.createDataFrame([(h, url(h, 9)) for h in range(1500)], "page_id bigint, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in judge_urls(new, "page_id", [], model).collect()}
+    assert sum(v == ("block" if h // 3 % 2 else "allow") for h, v in verdicts.items()) > 1450
