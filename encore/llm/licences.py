@@ -1,14 +1,14 @@
 """Licence notices inside documents, by Dice coefficient over word bigrams.
 
-A passage is a run of whole lines.  Its normalised words are compared with licence templates; a
-template whose size rules out the wanted coefficient is skipped.  Passages start and end at lines that
-share a bigram with the template, as any other line could only lower the coefficient.
+A passage is a run of words, within a line or over several.  Its normalised words are compared with licence
+templates; sizes that rule out the wanted coefficient are skipped.  Passages start and end with a bigram
+of the template, as any other word at an end could only lower the coefficient.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,48 +61,69 @@ class LicenceScanner:
                 self.holders.setdefault(gram, []).append(number)
         self.first = {gram[0] for gram in self.holders}
 
+    def _passages(self, number: int, places: list[int], words: list[bytes]) -> list[tuple[float, int, int, int]]:
+        """(-dice, first word, last word, -shared bigrams) of a template's passages, the best where they overlap."""
+        wanted = self.templates[number][1]
+        size = wanted.total()
+        low, high = size * self.threshold / (2 - self.threshold), size * (2 - self.threshold) / self.threshold
+        need = max(1, ceil(low - 1e-9))  # no passage shares fewer bigrams
+        found = []
+        for i in range(len(places) - need + 1):
+            first = places[i]
+            if places[i + need - 1] - first + 1 > high:
+                continue
+            left, common = dict(wanted), 0
+            for at in places[i:i + int(high) + 1]:
+                own = at - first + 1
+                if own > high:
+                    break
+                gram = words[at], words[at + 1]
+                if left[gram]:
+                    left[gram] -= 1
+                    common += 1
+                    dice = 2 * common / (own + size)
+                    if dice >= self.threshold:
+                        found.append((-dice, first, at + 1, -common))
+        return _apart(sorted(found), len(words))
+
     def find(self, text: str | None) -> list[dict]:
-        """Licence passages, best first where they overlap, in text order: licence, dice, first and last line from 0."""
+        """Licence passages in text order: licence, dice, first and last line from 0."""
         lines = [split_words(line, PLAIN) for line in (text or "").split("\n")]
         words = [w for line in lines for w in line]
-        line_of = [i for i, line in enumerate(lines) for _ in line]
-        touched: dict[int, set[int]] = {}
-        for at, word in enumerate(words):
-            if word in self.first and at + 1 < len(words):
+        touched: dict[int, list[int]] = {}
+        for at, word in enumerate(words[:-1]):
+            if word in self.first:
                 for number in self.holders.get((word, words[at + 1]), ()):
-                    touched.setdefault(number, set()).update((line_of[at], line_of[at + 1]))
-        ends = [0, *accumulate(len(line) for line in lines)]
-        found = []
-        for number, at_lines in touched.items():
-            name, wanted = self.templates[number]
-            size = wanted.total()
-            low, high = size * self.threshold / (2 - self.threshold), size * (2 - self.threshold) / self.threshold
-            ordered = sorted(at_lines)
-            for i, first in enumerate(ordered):
-                for last in ordered[i:]:
-                    own = ends[last + 1] - ends[first] - 1
-                    if own > high:
-                        break
-                    if own >= low:
-                        common = (_bigrams(words[ends[first]:ends[last + 1]]) & wanted).total()
-                        dice = 2 * common / (own + size)
-                        if dice >= self.threshold:
-                            found.append((-dice, first, last, name))
-        taken, out = set(), []
-        for dice, first, last, name in sorted(found):
-            if not taken & set(range(first, last + 1)):
-                taken.update(range(first, last + 1))
-                out.append({"licence": name, "dice": -dice, "first_line": first, "last_line": last})
-        return sorted(out, key=lambda x: x["first_line"])
+                    touched.setdefault(number, []).append(at)
+        found = [(common, dice, first, last, self.templates[number][0])
+                 for number, places in touched.items() for dice, first, last, common in self._passages(number, places, words)]
+        if not found:
+            return []
+        line_of = [i for i, line in enumerate(lines) for _ in line]
+        best = _apart([(dice, first, last, name) for _, dice, first, last, name in sorted(found)], len(words))
+        return [{"licence": name, "dice": -dice, "first_line": line_of[first], "last_line": line_of[last]}
+                for dice, first, last, name in sorted(best, key=lambda x: x[1])]
+
+
+def _apart(passages: list[tuple], n_words: int) -> list[tuple]:
+    """Passages (any, first word, last word, ...) without those that overlap an earlier one of the list."""
+    taken, out = bytearray(n_words if passages else 0), []
+    for passage in passages:
+        first, last = passage[1:3]
+        if 1 not in taken[first:last + 1]:
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            out.append(passage)
+    return out
 
 
 def find_licences(documents: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """``documents`` plus ``licences``: array of (licence, dice, first_line, last_line) in text order.
 
-    Words ignore case of A-Z and ASCII punctuation.  Of overlapping passages the one with the highest
-    coefficient counts, at a tie the earlier one, then the shorter, then the licence that sorts first.
-    Null and empty texts hold none.  Notices must start and end with a line.  A column named
-    ``licences`` is replaced.
+    Words ignore case of A-Z and ASCII punctuation.  Of a template's overlapping passages the one with the
+    highest coefficient counts, at a tie the earlier one, then the shorter.  Of different templates' passages
+    the one that shares the most bigrams counts, so a long notice is not split by a short one inside it; then
+    the same order holds, and last the licence that sorts first.  Null and empty texts hold none.  A column
+    named ``licences`` is replaced.
     """
     scanner = LicenceScanner(templates or TEMPLATES, threshold)
 

@@ -21,6 +21,16 @@ def test_passages():
     assert names(scanner, "The license under which the public works, version 2, was general.") == []
 
 
+def test_notices_inside_a_line():
+    scanner = LicenceScanner(TEMPLATES)
+    assert names(scanner, "Copyright (c) 2020 Foo. Licensed under the MIT License.") == [("MIT", 0, 0)]
+    assert names(scanner, "One. Two words. Licensed under CC BY 4.0. The data is different: released under the\nMIT License, as said") == [
+        ("CC-BY-4.0", 0, 0), ("MIT", 0, 1)]
+    for licence, texts in TEMPLATES.items():
+        for text in texts:
+            assert names(scanner, f"Some words before it. {text} And some more after it.") == [(licence, 0, 0)]
+
+
 def test_odd_rows(documents):
     rows = ODD + [(9, "x\n" * 3000 + "Licensed under CC BY 4.0.\n" * 2)]
     found = {(r["doc_id"], len(r["licences"])) for r in find_licences(documents(rows)).collect()}
