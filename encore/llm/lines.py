@@ -3,8 +3,9 @@
 Each batch of documents is reduced to one row per distinct long line: its 128-bit hash, in how many
 documents it stands and the last (largest) of them.  These rows, sorted by hash, form a run.  Once a
 level holds ``fanout`` runs they are merged into one run of the next level, so few runs are ever read
-and a row is rewritten only a logarithmic number of times.  Lines are then judged by merge-anti-joining
-a batch with the runs.  Everything uses DataFrame functions; whole lines never leave their document's row.
+and a row is rewritten only a logarithmic number of times.  Once all batches are in, the runs are merged
+and joined with the lines of all documents, as only then is it known how many documents hold a line and
+which is the last.  Everything uses DataFrame functions; whole lines never leave their document's row.
 """
 
 from __future__ import annotations
