@@ -4,7 +4,8 @@ A short item inside a long document hardly changes the document's MinHash.  Item
 grouped by size (their number of shingles, in powers of two), and for each group every document is
 covered with windows twice as long as the group's longest item, so an item lies whole in some window of
 a like size.  A window and an item that share a minimum under any of the hash functions are a
-candidate pair, whose share of common shingles is then computed exactly.
+candidate pair, whose share of common shingles is then computed exactly.  Items shorter than a shingle are
+looked up among the documents' runs of as many words.
 """
 
 from __future__ import annotations
@@ -31,11 +32,15 @@ class ItemIndex:
         self.ids = [item for item, _ in items]
         self.shingles: dict[int, set[bytes]] = {}
         groups: dict[int, list[tuple[np.uint64, int]]] = {}
+        short: dict[int, list[tuple[np.uint64, int]]] = {}
         for number, (_, text) in enumerate(items):
             words = split_words(text, PLAIN)
             if words:
                 self.shingles[number] = set(shingles(words, n_words))
                 hashes = run_hashes(word_hashes([text], PLAIN)[0], n_words)
+                if len(words) < n_words:
+                    short.setdefault(len(words), []).append((hashes[0], number))
+                    continue
                 size = 1 << (len(hashes) - 1).bit_length()
                 groups.setdefault(size, []).extend(((hashes * m).min(), number) for m in _MIX)
         self.groups = []
@@ -46,6 +51,20 @@ class ItemIndex:
             likely[values >> np.uint64(44)] = True
             self.groups.append((size, values, np.array([n for _, n in rows]), likely))
 
+        #: items shorter than a shingle, by number of words: sorted hashes and the items
+        self.short = {n: (np.array([v for v, _ in sorted(rows)], np.uint64), np.array([i for _, i in sorted(rows)]))
+                      for n, rows in short.items()}
+
+    def short_items(self, words: np.ndarray, text: str) -> list[int]:
+        """The items shorter than a shingle that stand in the text, whose word hashes are given."""
+        found = []
+        for n, (values, numbers) in self.short.items():
+            if len(words) >= n:
+                likely = numbers[np.isin(values, run_hashes(words, n))].tolist()
+                own = set(shingles(split_words(text, PLAIN), n)) if likely else set()
+                found += [i for i in likely if self.shingles[i] <= own]
+        return found
+
     def candidates(self, texts: list[np.ndarray]) -> list[set[int]]:
         """For each text's shingle hashes, the items that share a minimum with a window of their size group."""
         found: list[set[int]] = [set() for _ in texts]
@@ -76,7 +95,8 @@ class ItemIndex:
         """For each text, the items it contains by exact comparison of shingles."""
         out: list[list[dict]] = []
         for block in text_blocks(texts, _BLOCK_CHARS):
-            hashes = [run_hashes(h, self.n_words) for h in word_hashes(block, PLAIN)]
+            words = word_hashes(block, PLAIN)
+            hashes = [run_hashes(h, self.n_words) for h in words]
             filled = [i for i, h in enumerate(hashes) if len(h)]
             found: list[list[dict]] = [[] for _ in block]
             for i, items in zip(filled, self.candidates([hashes[i] for i in filled])):
@@ -84,6 +104,9 @@ class ItemIndex:
                     own = set(shingles(split_words(block[i], PLAIN), self.n_words))
                     shares = [(n, len(self.shingles[n] & own) / len(self.shingles[n])) for n in sorted(items)]
                     found[i] = [{"item_id": self.ids[n], "containment": s} for n, s in shares if s >= self.threshold]
+            if self.short:
+                for own, text, matched in zip(words, block, found):
+                    matched += [{"item_id": self.ids[n], "containment": 1.0} for n in self.short_items(own, text)]
             out += found
         return out
 
@@ -115,8 +138,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, n_words: int =
     """``documents`` plus ``matches``: array of (item_id, containment) for the benchmark items they contain.
 
     Containment is the share of an item's distinct ``n_words``-word shingles that stand in the document,
-    ignoring case of A-Z, ASCII punctuation and white space.  An item shorter than ``n_words`` words only
-    matches a text of just these words.  Null and wordless texts and items match nothing; repeated items
+    ignoring case of A-Z, ASCII punctuation and white space.  An item shorter than ``n_words`` words is
+    contained if all its words stand in the document in a row.  Null and wordless texts and items match nothing; repeated items
     count once.  Every task holds the benchmark in blocks of at most ``block_chars`` characters, each
     compared with all documents.  A column named ``matches`` is replaced.
     """

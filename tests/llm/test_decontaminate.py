@@ -38,3 +38,12 @@ def test_matches_all_pairs(spark, documents):
         assert set(pairs) == expected and len(found) == len(rows)
     assert (7, 92) in expected and len(expected) > 20
     assert benchmark_matches(documents(rows), benchmark.limit(0)).where("size(matches) > 0").count() == 0
+
+
+def test_short_items_inside_longer_documents(spark, documents):
+    items = [(1, "Who wrote Hamlet?"), (2, "forty two"), (3, "Paris"), (4, "wrote who"), (5, "What is the capital of France?")]
+    rows = ODD + [(10, "A quiz asks: who wrote\nHAMLET, and what is six times seven (forty-two)."), (11, "paris"), (12, "forty"),
+                  (13, "the comparison of two and forty in many words"), (14, "what is the capital of France? Paris!")]
+    found = benchmark_matches(documents(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], m["item_id"], m["containment"]) for r in found for m in r["matches"]} == {
+        (10, 1, 1.0), (10, 2, 1.0), (11, 3, 1.0), (14, 3, 1.0), (14, 5, 1.0)}
