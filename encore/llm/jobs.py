@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, fingerprints, licences, lines, packing, passages, personal, quality, simhash
+from encore.llm import (
+    decontaminate,
+    fingerprints,
+    licences,
+    lines,
+    packing,
+    passages,
+    personal,
+    phrases,
+    quality,
+    simhash,
+)
 from encore.sources.workspace import shared_dir
 
 QUALITY_CUT = 0.3
@@ -87,3 +98,8 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenised document stands in the training sequences."""
     return packing.pack_documents(_table(spark, root, "documents"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the phrases of two or three words that stand together more often than their parts suggest."""
+    return phrases.collocations(_table(spark, root, "documents").select("lang", "text"))
