@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.llm import (
     decontaminate,
     fingerprints,
+    language,
     licences,
     lines,
     packing,
@@ -19,6 +20,7 @@ from encore.llm import (
     personal,
     phrases,
     quality,
+    search,
     simhash,
 )
 from encore.sources.workspace import shared_dir
@@ -103,3 +105,15 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Per language: the phrases of two or three words that stand together more often than their parts suggest."""
     return phrases.collocations(_table(spark, root, "documents").select("lang", "text"))
+
+
+def rank_benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the fifty documents that match its words best."""
+    return search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability by word counts alone and by the language model; one text in five is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = language.score_texts(_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
