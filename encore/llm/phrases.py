@@ -2,8 +2,10 @@
 
 Frequent phrases are found by dynamic itemset counting.  The documents are dealt into shards that are
 scanned in turn, over and over.  Words are counted from the start; a longer phrase joins as soon as both
-phrases that it is made of (all but its last word, all but its first) have been counted often enough, and
+phrases that it is made of (all but its last word, all but its first) are known to be frequent, and
 it is done after one full cycle from there.  So short and long phrases are counted in the same scans.
+A phrase is known to be frequent once some chunk of text holds it often enough, or else when its cycle is
+over and its counts are added up.
 What is frequent is kept as one step number per hash slot, a table of fixed size; phrases that share a
 slot only cost some counting, as a last scan counts the phrases themselves.
 """
@@ -74,9 +76,11 @@ def _count_hashes(shared: Broadcast, step: int, shards: int, longest: int):
                 for length, (at, hashes, ready) in enumerate(_ends(chunk, langs, since, longest), 1):
                     due = (at >= carried) & (step < ready.astype(int) + shards)
                     if due.any():
-                        found, n, _ = _tally(hashes[due])
-                        yield pa.record_batch([pa.array(np.full(len(n), length, np.int32)), pa.array(found.view(np.int64)),
-                                               pa.array(n)], ["words", "h", "n"])
+                        found, n, which = _tally(hashes[due])
+                        start = np.zeros(len(found), np.int32)
+                        start[which] = ready[due]
+                        yield pa.record_batch([pa.array(np.full(len(n), length, np.int32)), pa.array(start),
+                                               pa.array(found.view(np.int64)), pa.array(n)], ["words", "start", "h", "n"])
     return run
 
 
@@ -106,10 +110,14 @@ def _count_phrases(shared: Broadcast, longest: int):
     return run
 
 
-def _frequent_slots(counts: DataFrame, min_count: int) -> np.ndarray:
-    """The hash slots of all phrases counted at least ``min_count`` times; at most ``SLOTS`` bits reach the driver."""
+def _frequent_slots(parts: DataFrame, whole: DataFrame, min_count: int) -> np.ndarray:
+    """The hash slots of all phrases with one row of ``min_count`` in ``parts``, or as much over all rows in ``whole``.
+
+    At most ``SLOTS`` bits reach the driver.
+    """
     slot = F.col("h").bitwiseAND(F.lit(SLOTS - 1))
-    bits = (counts.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    often = F.col("n") >= min_count
+    bits = (whole.groupBy("h").agg(F.sum("n").alias("n")).where(often).unionByName(parts.select("h", "n").where(often))
             .groupBy((slot / _BITMAP).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % _BITMAP).alias("bits")))
     found = [np.empty(0, np.int64)]
     for row in bits.collect():
@@ -137,18 +145,19 @@ def frequent_phrases(documents: DataFrame, longest: int = 3, min_count: int = 10
     while step < until:
         shared = spark.sparkContext.broadcast(since)
         (texts.where(F.col("shard") == step % shards).select("lang", "text")
-         .mapInArrow(_count_hashes(shared, step, shards, longest), "words int, h long, n long")
-         .write.partitionBy("words").parquet(f"{root}/counts/step={step}"))
+         .mapInArrow(_count_hashes(shared, step, shards, longest), "words int, start int, h long, n long")
+         .write.partitionBy("words", "start").parquet(f"{root}/counts/step={step}"))
         shared.destroy()
-        counted = spark.read.schema("h long, n long, step int, words int").parquet(f"{root}/counts")
-        growing = [k for k in range(1, longest) if step < k * shards]
-        slots = _frequent_slots(counted.where(F.col("words").isin(growing)), min_count) if growing else []
-        fresh = slots[since[slots] == _NEVER] if len(slots) else slots
+        counted = spark.read.schema("h long, n long, step int, words int, start int").parquet(f"{root}/counts")
+        shorter = counted.where(F.col("words") < longest)
+        slots = _frequent_slots(shorter.where(F.col("step") == step), shorter.where(F.col("start") == step - shards + 1), min_count)
+        fresh = slots[since[slots] == _NEVER]
         since = since.copy()
-        since[fresh] = step + 1
         step += 1
+        since[fresh] = step
         until = step + shards if len(fresh) else until
-    since[_frequent_slots(counted.where(F.col("words") == longest), min_count)] = 0
+    full = counted.where(F.col("words") == longest)
+    since[_frequent_slots(full.limit(0), full, min_count)] = 0
     shared = spark.sparkContext.broadcast(since)
     named = texts.select("lang", "text").mapInArrow(_count_phrases(shared, longest), "lang string, phrase string, words int, n long")
     result = stored(named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
@@ -205,6 +214,8 @@ def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, co
     kept = (scored.join(covers, ["lang", "phrase"], "left")
             .where(F.coalesce(F.col("cover") * 100 < F.col("a") * cover_percent, F.lit(True)))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(16))], ["lang"]):  # a large language is first ranked in parts
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+        kept = kept.withColumn("rank", place).where(F.col("rank") <= top)
+    return kept.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
