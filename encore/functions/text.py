@@ -28,3 +28,8 @@ def split_genres(col: str | Column) -> Column:
 def normalize_email(col: str | Column) -> Column:
     """An email with surrounding white space removed and letters lower-cased."""
     return F.lower(F.regexp_replace(as_col(col), r"^\s+|\s+$", ""))
+
+
+def matched_email(col: str | Column) -> Column:
+    """The form in which all spellings of an address are equal; white space of any script is removed at both ends."""
+    return F.lower(F.regexp_replace(as_col(col), r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$", ""))

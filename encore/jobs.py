@@ -13,15 +13,17 @@ from encore.plans import (
     ingest,
     listening,
     load_checks,
+    privacy,
     quality,
     refresh,
+    runs,
     staging,
     summaries,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (summaries, refresh, load_checks, staging, ingest, quality, activity, listening, approx, graphs)
+_MODULES = (summaries, refresh, runs, privacy, load_checks, staging, ingest, quality, activity, listening, approx, graphs)
 
 
 def _public_jobs() -> dict[str, Job]:

@@ -193,4 +193,4 @@ def incremental_user_listening(spark: SparkSession, root: str, since_ts: dt.date
     With a persistent ``store_root`` the cutoff is remembered there between runs.
     """
     store = SummaryStore(spark, store_root or fresh_dir(spark, "summaries"), seed=root)
-    return refresh_user_listening(spark, read_table(spark, root, "user_replays"), store, since_ts, run_ts)
+    return refresh_user_listening(spark, store.read("user_replays"), store, since_ts, run_ts)

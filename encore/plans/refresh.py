@@ -35,7 +35,7 @@ log = logging.getLogger("encore")
 __all__ = [
     "REFRESH_SUMMARIES_SQL", "LoadRejected", "RawTables", "batches_of", "load_artist_summary", "load_summaries",
     "load_genre_popularity_summary", "load_playlist_summary", "load_staged_summaries", "load_user_favorite_genres_summary",
-    "load_user_listening_summary", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
+    "load_user_listening_summary", "open_store", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
     "summaries_of",
 ]
 
@@ -61,6 +61,11 @@ class RawTables:
     def read(cls, spark: SparkSession, root: str) -> RawTables:
         return cls(*(read_table(spark, root, n) for n in ("songs", "artists", "user_replays", "playlists")))
 
+    @classmethod
+    def of(cls, store: SummaryStore) -> RawTables:
+        """The raw tables that loads into ``store`` start from: its source folder's, without erased listeners."""
+        return cls(*(store.read(n) for n in ("songs", "artists", "user_replays", "playlists")))
+
 
 def summaries_of(raw: RawTables, listener_titles: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five summaries keyed by target table name.
@@ -221,7 +226,7 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
         remove_own_dir(spark, shared)
 
 
-def _store(spark: SparkSession, root: str, store_root: str | None) -> SummaryStore:
+def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> SummaryStore:
     """The summary store at ``store_root``, or a new one under the shared working folder.
 
     Before its first published run a store starts from the summary tables found in ``root``.
@@ -236,13 +241,14 @@ def refresh_summaries(spark: SparkSession, root: str, run_ts: dt.datetime | None
     Publishes into the summary store at ``store_root`` (runs accumulate there: each merges into
     the tables the previous one published), or into a new store when none is given.
     """
-    return refresh(spark, RawTables.read(spark, root), _store(spark, root, store_root), run_ts)
+    store = open_store(spark, root, store_root)
+    return refresh(spark, RawTables.of(store), store, run_ts)
 
 
 def _load_and_read(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None,
                    store_root: str | None) -> DataFrame:
-    store = _store(spark, root, store_root)
-    refresh(spark, RawTables.read(spark, root), store, run_ts)
+    store = open_store(spark, root, store_root)
+    refresh(spark, RawTables.of(store), store, run_ts)
     return store.read(name)
 
 
@@ -285,8 +291,8 @@ def resume_refresh_after_stop(spark: SparkSession, root: str, run_ts: dt.datetim
     publishes; the abandoned folder, made by this job, is then removed.  Returns the rows per
     table of the published run, which equal those of a single uninterrupted run.
     """
-    store = _store(spark, root, store_root)
-    raw = RawTables.read(spark, root)
+    store = open_store(spark, root, store_root)
+    raw = RawTables.of(store)
     abandoned = store.new_run_id()
     refresh(spark, raw, store, run_ts, stop_after=stop_after, run_id=abandoned)
     report = refresh(spark, raw, store, run_ts)
