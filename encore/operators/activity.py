@@ -83,3 +83,25 @@ def signup_cohort_retention(users: DataFrame, replays: DataFrame) -> DataFrame:
             .join(sizes, "cohort_week", "inner")
             .select("cohort_week", "activity_week", "cohort_users", "active_users"))
 
+
+def listening_by_landing_day(replays: DataFrame) -> DataFrame:
+    """Listener totals as they stood after each day on which rows of the listener landed.
+
+    A title counts from the day its first row of that listener landed, so running distinct counts are
+    running sums; each listener then has one row per day, however many replays.
+    """
+    duration = clean_number("replay_duration")
+    titles = (replays.where(F.col("ingested_at").isNotNull())
+              .groupBy("user_email", "song_title", utc_date("ingested_at").alias("landed_day"))
+              .agg(F.count(F.lit(1)).alias("plays"), F.sum(duration).alias("seconds"), F.count(duration).alias("timed")))
+    firsts = (titles.where(F.col("song_title").isNotNull()).groupBy("user_email", "song_title")
+              .agg(F.min("landed_day").alias("landed_day"))
+              .select("user_email", "landed_day", F.lit(1).alias("new"), F.lit(0).alias("plays"), F.lit(0.0).alias("seconds"),
+                      F.lit(0).alias("timed")))
+    days = (titles.select("user_email", "landed_day", F.lit(0).alias("new"), "plays", "seconds", "timed").unionByName(firsts)
+            .groupBy("user_email", "landed_day").agg(*(F.sum(c).alias(c) for c in ("new", "plays", "seconds", "timed"))))
+    so_far = Window.partitionBy("user_email").orderBy("landed_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = F.sum("timed").over(so_far)
+    return days.select("landed_day", "user_email", F.sum("plays").over(so_far).alias("total_plays"),
+                       F.sum("new").over(so_far).alias("unique_songs"),
+                       F.when(timed > 0, F.sum("seconds").over(so_far) / timed).alias("avg_duration"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import activity as ops
-from encore.operators.sessions import sessions
+from encore.operators.sessions import next_title_shares, sessions
 from encore.sources.catalog import read_table
 
 DAILY_PLAYS_SQL = """
@@ -86,6 +86,35 @@ SELECT user_email, MIN(played_at) AS session_start, MAX(played_at) AS session_en
 FROM s GROUP BY user_email, sid
 """
 
+BACKFILL_USER_LISTENING_SQL = """
+WITH landed AS (
+  SELECT user_email, song_title, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS landed_day,
+         TRY_CAST(regexp_replace(replay_duration, '[^0-9.]', '', 'g') AS DOUBLE) AS seconds,
+         ROW_NUMBER() OVER (PARTITION BY user_email, song_title ORDER BY ingested_at) AS nth
+  FROM user_replays WHERE ingested_at IS NOT NULL
+), days AS (
+  SELECT landed_day, user_email, COUNT(*) AS plays, COUNT(*) FILTER (WHERE nth = 1 AND song_title IS NOT NULL) AS titles,
+         SUM(seconds) AS seconds, COUNT(seconds) AS timed
+  FROM landed GROUP BY ALL
+)
+SELECT landed_day, user_email, SUM(plays) OVER w AS total_plays, SUM(titles) OVER w AS unique_songs,
+       SUM(seconds) OVER w / NULLIF(SUM(timed) OVER w, 0) AS avg_duration
+FROM days WINDOW w AS (PARTITION BY user_email ORDER BY landed_day)
+"""
+
+NEXT_SONG_TRANSITIONS_SQL = """
+WITH plays AS (
+  SELECT DISTINCT user_email, song_title, played_at FROM user_replays
+  WHERE user_email IS NOT NULL AND song_title IS NOT NULL AND played_at IS NOT NULL
+), following AS (
+  SELECT user_email, song_title, LEAD(song_title) OVER w AS next_title, LEAD(played_at) OVER w - played_at AS wait
+  FROM plays WINDOW w AS (PARTITION BY user_email ORDER BY played_at, song_title)
+)
+SELECT song_title, next_title, COUNT(*) AS transitions, COUNT(DISTINCT user_email) AS listeners,
+       COUNT(*)::DOUBLE / SUM(COUNT(*)) OVER (PARTITION BY song_title) AS share
+FROM following WHERE wait <= INTERVAL 30 MINUTE GROUP BY song_title, next_title
+"""
+
 
 def daily_plays(spark: SparkSession, root: str) -> DataFrame:
     """Replays, listeners and distinct titles per UTC day of play."""
@@ -130,3 +159,13 @@ def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Listening sessions: runs of a listener's plays with gaps of at most ``gap_seconds``."""
     return sessions(read_table(spark, root, "user_replays"), "user_email", "played_at", gap_seconds)
+
+
+def backfill_user_listening(spark: SparkSession, root: str) -> DataFrame:
+    """The listener summary as it stood after each day's landings, for the listeners with rows that day."""
+    return ops.listening_by_landing_day(read_table(spark, root, "user_replays"))
+
+
+def next_song_transitions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Which title listeners play next after each title, with its share: the basis for autoplay queues."""
+    return next_title_shares(read_table(spark, root, "user_replays"), gap_seconds)

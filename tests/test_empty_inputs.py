@@ -19,7 +19,8 @@ def empty_root(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_runs_on_empty_tables(spark, empty_root, name):
     rows = JOBS[name](spark, empty_root).collect()
-    if name in ("refresh_summaries", "resume_refresh_after_stop", "stage_summaries_csv", "column_profile"):
+    if name in ("refresh_summaries", "resume_refresh_after_stop", "stage_summaries_csv", "column_profile", "summary_history",
+                "undo_last_refresh", "remove_old_runs", "erase_listeners"):
         assert rows
     else:
         assert rows == []
