@@ -13,6 +13,7 @@ from encore.plans import (
     ingest,
     listening,
     load_checks,
+    models,
     privacy,
     quality,
     refresh,
@@ -23,7 +24,7 @@ from encore.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (summaries, refresh, runs, privacy, load_checks, staging, ingest, quality, activity, listening, approx, graphs)
+_MODULES = (summaries, refresh, runs, privacy, load_checks, staging, ingest, quality, activity, listening, approx, graphs, models)
 
 
 def _public_jobs() -> dict[str, Job]:

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import matched_email
-from encore.plans.refresh import open_store
 from encore.schemas import ALL_TABLES
-from encore.sources.store import SummaryStore
+from encore.sources.store import SummaryStore, open_store
 from encore.sources.versions import new_version_path, publish_version
 from encore.sources.workspace import remove_own_dir
 

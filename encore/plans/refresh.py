@@ -27,7 +27,7 @@ from encore.plans.load_sql import REFRESH_SUMMARIES_SQL
 from encore.schemas import SUMMARY_SCHEMAS, TARGETS, TARGETS_BY_NAME, TableSpec
 from encore.sources.catalog import read_table
 from encore.sources.stage import read_current_stage
-from encore.sources.store import SummaryStore
+from encore.sources.store import SummaryStore, open_store
 from encore.sources.workspace import fresh_dir, remove_own_dir
 
 log = logging.getLogger("encore")
@@ -35,7 +35,7 @@ log = logging.getLogger("encore")
 __all__ = [
     "REFRESH_SUMMARIES_SQL", "LoadRejected", "RawTables", "batches_of", "load_artist_summary", "load_summaries",
     "load_genre_popularity_summary", "load_playlist_summary", "load_staged_summaries", "load_user_favorite_genres_summary",
-    "load_user_listening_summary", "open_store", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
+    "load_user_listening_summary", "problems", "refresh", "refresh_summaries", "resume_refresh_after_stop",
     "summaries_of",
 ]
 
@@ -226,14 +226,6 @@ def refresh(spark: SparkSession, raw: RawTables, store: SummaryStore,
         remove_own_dir(spark, shared)
 
 
-def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> SummaryStore:
-    """The summary store at ``store_root``, or a new one under the shared working folder.
-
-    Before its first published run a store starts from the summary tables found in ``root``.
-    """
-    return SummaryStore(spark, store_root or fresh_dir(spark, "summaries"), seed=root)
-
-
 def refresh_summaries(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
                       store_root: str | None = None) -> DataFrame:
     """The whole run over a source folder: rows written and rows held per target table.

@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.plans.refresh import open_store
 from encore.schemas import TARGETS
-from encore.sources.store import Run, SummaryStore
+from encore.sources.store import Run, SummaryStore, open_store
 
 log = logging.getLogger("encore")
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.schemas import ALL_TABLES, TARGETS, TARGETS_BY_NAME
 from encore.sources.catalog import read_table, table_path
-from encore.sources.workspace import list_dirs, path_exists, read_text, remove_own_dir, write_text
+from encore.sources.workspace import fresh_dir, list_dirs, path_exists, read_text, remove_own_dir, write_text
 
 COMMIT_MARKER = "_COMMITTED"
 #: Run id of the tables that were there before the first run.
@@ -219,3 +219,11 @@ def ensure_table(store: SummaryStore, name: str) -> DataFrame:
     """The current contents of target ``name``: its published version, its seed, or an empty table
     with the declared schema.  An existing table is never altered."""
     return store.read(name)
+
+
+def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> SummaryStore:
+    """The summary store at ``store_root``, or a new one under the shared working folder.
+
+    Before its first published run a store starts from the summary tables found in ``root``.
+    """
+    return SummaryStore(spark, store_root or fresh_dir(spark, "summaries"), seed=root)
