@@ -10,30 +10,64 @@ from __future__ import annotations
 
 import math
 import os
-import string
 import zlib
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.tokens import byte_set, word_chunks
 from encore.llm.words import text_blocks
 from encore.sources.workspace import stored
 
 END_ID = 1
+#: What chunks are cut at; the tokenizer drops it.
+BETWEEN = byte_set(" \n")
+#: 0: bytes of letters up to U+024F, 1: other ASCII characters, 2: all other bytes.
+_KINDS = np.array([0 if chr(b).isascii() and chr(b).isalpha() or 0x80 <= b < 0xC0 or 0xC3 <= b < 0xCA else 1 if b < 128 else 2
+                   for b in range(256)], np.uint8)
+#: Characters among them that are no letters, or whose lower case is more than a letter.
+_NOT_LETTERS = [int.from_bytes(c.encode(), "big") for c in "\u00d7\u00f7\u0130"]
 _CACHED_WORDS = 500_000
 _BLOCK_CHARS = 1 << 21
 _TOKENIZERS: dict[str, "WordTokenizer"] = {}
 
 
+class _Kept:
+    """Ids by text.  Once too many are kept, those not asked for since the last time are forgotten."""
+
+    def __init__(self, encode):
+        self.encode, self.new, self.old = encode, {}, {}
+
+    def get(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all distinct texts in a row, and where those of each text start and how many they are."""
+        texts = texts.dictionary_encode()
+        names = texts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.new) > _CACHED_WORDS:
+            self.old, self.new = self.new, {}
+        found = list(map(self.new.get, names))
+        absent = [i for i, ids in enumerate(found) if ids is None]
+        known = {names[i]: self.old[names[i]] for i in absent if names[i] in self.old}
+        fresh = [names[i] for i in absent if names[i] not in known]
+        self.new.update(known)
+        self.new.update(zip(fresh, self.encode(fresh)))
+        for i in absent:
+            found[i] = self.new[names[i]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = texts.indices.to_numpy()
+        return np.frombuffer(b"".join(found), "<u4"), (np.cumsum(sizes) - sizes)[which], sizes[which]
+
+
 class WordTokenizer:
     """Token ids of whole texts, with the ids of words kept from text to text.
 
     The tokenizer drops white space and never joins characters across it, nor letters with
     punctuation.  So a text's ids are those of its space-separated chunks in order, and a chunk of
-    letters and closing marks is cut once more.  New words are encoded many at a time; each ends
+    Latin letters and closing marks is cut once more.  New words are encoded many at a time; each ends
     with a token marked as a word's end.
     """
 
@@ -44,45 +78,66 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, chunks: set[str]) -> None:
-        cut, odd = [], []
-        for chunk in chunks:
-            stem = chunk.rstrip(string.punctuation)
-            word = stem.lower()
-            # within the Latin letters, lower case and letter classes are the same everywhere
-            if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
-                cut.append((chunk, word, chunk[len(stem):]))
-            else:
-                odd.append(chunk)
-        new = list({word for _, word, _ in cut if word not in self.words})
-        for at in range(0, len(new), 500):
-            some = new[at:at + 500]
-            ids = self._encode([" ".join(some)])[0]
-            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-            data = ids.tobytes()
-            self.words.update({w: data[i:j] for w, i, j in zip(some, [0, *ends], ends, strict=False)})
-            if len(ends) != len(some):
-                raise RuntimeError("the tokenizer's word ends do not match its words")
-        odd += {tail for _, _, tail in cut if tail not in self.chunks}.difference(odd)
-        self.chunks.update(zip(odd, map(np.ndarray.tobytes, self._encode(odd))))
-        words, known = self.words, self.chunks
-        known.update({chunk: words[word] + known[tail] for chunk, word, tail in cut})
+        self.words, self.others = _Kept(self._encode_words), _Kept(self._encode)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words of Latin letters, found by encoding them side by side."""
+        out = []
+        for data in self._encode([" ".join(words[at:at + 500]) for at in range(0, len(words), 500)]):
+            ends = (4 * (np.flatnonzero(self.closes[np.frombuffer(data, "<u4")]) + 1)).tolist()
+            out += [data[i:j] for i, j in zip([0, *ends], ends, strict=False)]
+        if len(out) != len(words):
+            raise RuntimeError("the tokenizer's word ends do not match its words")
+        return out
 
     def ids(self, texts: list) -> list[bytes]:
         """Each text's ids and the closing id, as little-endian 32-bit integers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        seen = set().union(*split)
-        if len(self.chunks) + len(self.words) > _CACHED_WORDS:
-            self.chunks.clear()
-            self.words.clear()
-        self._learn({chunk for chunk in seen if chunk not in self.chunks})
-        return [b"".join(map(self.chunks.__getitem__, s)) + END_ID.to_bytes(4, "little") for s in split]
+        parts, sizes = [np.empty(0, "<u4")], np.zeros(len(texts), np.int64)
+        for some in word_chunks(pa.array(texts, pa.string()), BETWEEN, lower=False):
+            stems, tails, whole, plain = _cut(some.words)
+            starts, n = np.zeros((len(plain), 2), np.int64), np.zeros((len(plain), 2), np.int64)
+            held, data = 0, []
+            for kept, strings, rows, column in ((self.words, stems, plain, 0), (self.others, tails, plain, 1), (self.others, whole, ~plain, 0)):
+                ids, at, size = kept.get(strings)
+                starts[rows, column], n[rows, column] = at + held, size
+                data.append(ids)
+                held += len(ids)
+            sizes += np.bincount(some.rows, n.sum(axis=1), len(texts)).astype(np.int64)
+            starts, n = starts.ravel(), n.ravel()
+            places = np.arange(n.sum()) + np.repeat(starts - np.cumsum(n) + n, n)
+            parts.append(np.concatenate(data)[places])
+        data, ends = np.concatenate(parts).tobytes(), np.cumsum(sizes) * 4
+        return [data[end - 4 * size:end] + END_ID.to_bytes(4, "little") for size, end in zip(sizes.tolist(), ends.tolist())]
+
+
+def _cut(chunks: pa.StringArray) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
+    """Chunks of Latin letters with up to three closing marks as (letters, marks), the others whole, and which are which."""
+    _, offsets, data = chunks.buffers()
+    ends = np.frombuffer(offsets, np.int32)[:len(chunks) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8)[:ends[-1]]
+    if not len(chunks):
+        return chunks, chunks, chunks, np.empty(0, bool)
+    kinds = _KINDS[data]
+    pairs = data[:-1].astype(np.int32) << 8 | data[1:]
+    kinds[1:][np.isin(pairs, _NOT_LETTERS)] = 2
+    closing, open_ = np.zeros(len(chunks), np.int64), np.ones(len(chunks), bool)
+    for back in (1, 2, 3):
+        at = ends[1:] - back
+        open_ &= (at >= ends[:-1]) & (kinds[np.maximum(at, 0)] == 1)
+        closing += open_
+    plain = (np.add.reduceat(kinds == 1, ends[:-1], dtype=np.int64) == closing) & ~np.logical_or.reduceat(kinds == 2, ends[:-1])
+    plain &= closing < np.diff(ends)
+    inside = np.repeat(plain, np.diff(ends))
+
+    def strings(lengths: np.ndarray, letters: np.ndarray) -> pa.Array:
+        return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.py_buffer(letters))
+
+    marks = closing[plain]
+    stems = strings(np.diff(ends)[plain] - marks, data[inside & (kinds == 0)])
+    return pc.ascii_lower(stems), strings(marks, data[inside & (kinds == 1)]), chunks.filter(pa.array(~plain)), plain
 
 
 def token_ids(texts: list, path: str):

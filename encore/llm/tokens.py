@@ -32,7 +32,7 @@ BLANKS = byte_set(" \t\n\x0b\x0c\r")
 
 @dataclass
 class Words:
-    """Some consecutive words: the words (A-Z in lower case), the row of each, and which of them start anew.
+    """Some consecutive words: the words, the row of each, and which of them start anew.
 
     A word starts anew if it is the first of its row or if a breaking character stands before it.
     """
@@ -64,11 +64,12 @@ def _word_end(data: np.ndarray, at: int, stop: int, blank: np.ndarray) -> int:
 
 
 def word_chunks(texts: pa.Array, blank: np.ndarray = BLANKS, breaks: np.ndarray | None = None,
-                size: int = CHUNK_BYTES) -> Iterator[Words]:
+                size: int = CHUNK_BYTES, lower: bool = True) -> Iterator[Words]:
     """The words of a string column in order, in chunks cut from about ``size`` bytes.
 
     ``blank`` marks the bytes that stand between words, ``breaks`` those of them that end a run of
     words.  A long row may be spread over several chunks; a word never is.  Null rows have no words.
+    ``lower`` turns A-Z into lower case.
     """
     data, ends = _raw(texts)
     at, last, broken = 0, -1, False
@@ -97,7 +98,7 @@ def word_chunks(texts: pa.Array, blank: np.ndarray = BLANKS, breaks: np.ndarray
                 broken = False
             broken |= len(marks) > (before[-1] if len(starts) else 0)
         offsets = np.r_[0, np.cumsum(stops - starts)].astype(np.int32)
-        letters = _LOWER[part[inside]]
+        letters = _LOWER[part[inside]] if lower else part[inside]
         yield Words(pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)), rows, fresh)
         at = stop
 

@@ -19,7 +19,8 @@ def tokenizer():
 
 
 @pytest.mark.parametrize("text", ["", "Hello  World", "it's a test\r\n\tx", "é ́x 'S don't<|endoftext|>!",
-                                  "Ünïcode 123 ..!? ΑΣ ΣΑΣ", "\x1c\x1d a\x85b", "emoji 👩‍👩‍👧 字漢", "İstanbul ŉa Éa'' it'S! ß?. ...x ª2 a1."])
+                                  "Ünïcode 123 ..!? ΑΣ ΣΑΣ", "\x1c\x1d a\x85b", "emoji 👩‍👩‍👧 字漢", "İstanbul ŉa Éa'' it'S! ß?. ...x ª2 a1.",
+                                  "a×b ÷ ǅ ƻa «quoted» 3rd x<|ENDOFTEXT|> é…. ok.... e\u0301. <\u0338 a=\u0338 I'LL \x00a\x00 Ȧb' end\u00a0x"])
 def test_ids_equal_the_tokenizer(tokenizer, text):
     from tokenizers import Tokenizer
 
