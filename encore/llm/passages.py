@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.words import run_hashes, split_words, text_blocks, word_hashes
-from encore.sources.workspace import stored
+from encore.sources.workspace import fresh_dir, remove_own_dir, stored
 
 #: Words of the passages that one automaton is made from at most, unless a single document needs more.
 _AUTOMATON_WORDS = 500_000
@@ -198,11 +198,20 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         return (pairs.groupBy("h").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .where("first < last").select("h", "first"))
 
-    anchors = stored(docs.select("id", _anchors(F.col("text"), size).alias("own")), "anchors").select("id", F.explode("own").alias("h"))
+    spark, root = documents.sparkSession, fresh_dir(documents.sparkSession, "passages")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a table that is removed once the next one is made from it."""
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    anchors = written(docs.select("id", _anchors(F.col("text"), size).alias("own")), "anchors").select("id", F.explode("own").alias("h"))
     shared = anchors.join(recurring(anchors), "h").groupBy("id").agg(F.collect_set("h").alias("anchors"))
-    windows = stored(docs.join(shared, "id").select("id", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), size))
-                                                    .alias("h")), "windows")
+    windows = written(docs.join(shared, "id").select("id", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), size))
+                                                     .alias("h")), "windows")
+    remove_own_dir(spark, f"{root}/anchors")
     placed = stored(windows.join(recurring(windows), "h").select("id", "h", "first"), "windows")
+    remove_own_dir(spark, f"{root}/windows")
     origins = placed.where("id = first").groupBy("id").agg(F.collect_set("h").alias("windows"))
     owned = docs.join(origins, "id").select(
         F.col("id").alias("first"), F.explode(_passages(F.col("text"), F.col("windows"), size)).alias("text"))
