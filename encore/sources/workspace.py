@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -99,6 +103,21 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the shuffle files of each query run inside go as soon as it ends.
+
+    Spark otherwise keeps them until the query's plan is forgotten, so a job of many steps would fill the
+    disks with files that nobody reads again.  For queries that run once, such as writing a table.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a table in the shared working folder and read it back.
 
