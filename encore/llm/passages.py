@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.words import run_hashes, split_words, text_blocks, word_hashes
-from encore.sources.workspace import fresh_dir, remove_own_dir, stored
+from encore.sources.workspace import brief_shuffles, fresh_dir, remove_own_dir, stored
 
 #: Words of the passages that one automaton is made from at most, unless a single document needs more.
 _AUTOMATON_WORDS = 500_000
@@ -202,7 +202,8 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
 
     def written(df: DataFrame, name: str) -> DataFrame:
         """``df`` as a table that is removed once the next one is made from it."""
-        df.write.parquet(f"{root}/{name}")
+        with brief_shuffles(spark):
+            df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     anchors = written(docs.select("id", _anchors(F.col("text"), size).alias("own")), "anchors").select("id", F.explode("own").alias("h"))
@@ -210,13 +211,14 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     windows = written(docs.join(shared, "id").select("id", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), size))
                                                      .alias("h")), "windows")
     remove_own_dir(spark, f"{root}/anchors")
-    placed = stored(windows.join(recurring(windows), "h").select("id", "h", "first"), "windows")
+    placed = written(windows.join(recurring(windows), "h").select("id", "h", "first"), "placed")
     remove_own_dir(spark, f"{root}/windows")
     origins = placed.where("id = first").groupBy("id").agg(F.collect_set("h").alias("windows"))
     owned = docs.join(origins, "id").select(
         F.col("id").alias("first"), F.explode(_passages(F.col("text"), F.col("windows"), size)).alias("text"))
-    passages = stored(owned.distinct(), "passages")
-    needed = (placed.where("first < id").select("id", "first").distinct().join(passages, "first")
-              .groupBy("id").agg(F.collect_list(F.struct("first", "text")).alias("passages")))
+    passages = written(owned.distinct(), "passages")
+    wanted = stored(placed.where("first < id").select("id", "first").distinct(), "passages")
+    remove_own_dir(spark, f"{root}/placed")
+    needed = wanted.join(passages, "first").groupBy("id").agg(F.collect_list(F.struct("first", "text")).alias("passages"))
     result = docs.join(needed, "id", "left").select("doc_id", _without(F.col("id"), F.col("text"), F.col("passages"), size).alias("r"))
     return result.select("doc_id", "r.*")

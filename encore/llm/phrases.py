@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.tokens import Words, byte_set, mix, string_hashes, word_chunks
-from encore.sources.workspace import fresh_dir, remove_own_dir, stored
+from encore.sources.workspace import brief_shuffles, fresh_dir, remove_own_dir, stored
 
 BREAKS = byte_set(".,;:!?\n\x0b\x0c\r")
 BLANKS = BREAKS | byte_set(" \t")
@@ -120,7 +120,9 @@ def _frequent_slots(parts: DataFrame, whole: DataFrame, min_count: int) -> np.nd
     bits = (whole.groupBy("h").agg(F.sum("n").alias("n")).where(often).unionByName(parts.select("h", "n").where(often))
             .groupBy((slot / _BITMAP).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % _BITMAP).alias("bits")))
     found = [np.empty(0, np.int64)]
-    for row in bits.collect():
+    with brief_shuffles(whole.sparkSession):
+        rows = bits.collect()
+    for row in rows:
         found.append(np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")) + row["part"] * _BITMAP)
     return np.concatenate(found)
 
@@ -160,8 +162,10 @@ def frequent_phrases(documents: DataFrame, longest: int = 3, min_count: int = 10
     since[_frequent_slots(full.limit(0), full, min_count)] = 0
     shared = spark.sparkContext.broadcast(since)
     named = texts.select("lang", "text").mapInArrow(_count_phrases(shared, longest), "lang string, phrase string, words int, n long")
-    result = stored(named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-                    .where((F.col("n") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
+    remove_own_dir(spark, f"{root}/counts")
+    with brief_shuffles(spark):
+        result = stored(named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+                        .where((F.col("n") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
     remove_own_dir(spark, root)
     return result
 
