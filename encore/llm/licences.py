@@ -16,7 +16,29 @@ from pyspark.sql import functions as F
 
 from encore.llm.words import PLAIN, split_words
 
-#: Common licence notices, by SPDX identifier.
+
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """The notices of a GNU licence: a short one, and the standard one of programs and of libraries."""
+    return [f"This work is licensed under the GNU {kind} Public License, version {version}."] + [
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+        f"License as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+        "any later version." for work in ("program", "library")]
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
+_TWO_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+
+#: Common licence notices, by SPDX identifier.  Licences that differ in few words each have their own full
+#: notice, so those words decide: the right notice shares the most with the text.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -27,21 +49,26 @@ TEMPLATES = {
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "ISC": ["Released under the ISC License.", "Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "AGPL-3.0": _gnu("Affero General", "3"),
+    "BSD-2-Clause": ["Released under the 2-Clause BSD License.", _TWO_CLAUSES],
     "BSD-3-Clause": ["Released under the 3-Clause BSD License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met:"],
+                     f"{_TWO_CLAUSES} 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software without specific prior written permission."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 
 
