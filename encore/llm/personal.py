@@ -2,8 +2,9 @@
 
 Protected entities are e-mail and IP addresses, card and phone numbers.  Over the whole corpus, the
 pointwise mutual information of a term and an entity tells how much of the entity's information
-content the term reveals: 1 if the term occurs only beside it.  Terms at or above the disclosure
-threshold are marked too, in every document, and can be replaced by their kind like the entities.
+content the term reveals: 1 if the term occurs only beside it.  Beside means in the same sentence, a few words
+away.  Terms at or above the disclosure threshold are marked too, in every document, and can be replaced by
+their kind like the entities.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{4,}")
+_SENTENCE_END = re.compile(r"[.!?](?=\s)|[\n\r]")
+#: Characters on either side of an entity in which a term counts as standing beside it.
+NEAR_CHARS = 40
 
 
 def _emails(text: str):
@@ -67,16 +71,34 @@ def entities(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def nearby_terms(text: str, start: int, end: int) -> dict[str, bool]:
+    """Lower-case terms beside a span, and whether each is written like a name: with a capital inside a sentence."""
+    low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
+    for stop in _SENTENCE_END.finditer(text, low, start):
+        low = stop.end()
+    after = _SENTENCE_END.search(text, end, high)
+    high = after.start() if after else high
+    found: dict[str, bool] = {}
+    for first, last in ((low, start), (end, high)):
+        for m in _TERM.finditer(text, first, last):
+            if text[m.start() - 1:m.start()].isalpha() or text[m.end():m.end() + 1].isalpha():
+                continue  # only part of the word is near
+            before = text[max(0, m.start() - NEAR_CHARS):m.start()].rstrip(" \t\"'(")
+            opening = before[-1:] in ("", ".", "!", "?", "\n", "\r")
+            found[m[0].lower()] = found.get(m[0].lower(), False) or (m[0][0].isupper() and not opening)
+    return found
+
+
 def _found(text: Column) -> Column:
-    """Entities of a text, and for each its value and a hash that near copies of the text share."""
-    @F.pandas_udf(f"struct<spans:{_SPANS},seen:array<struct<entity:string,context:bigint>>>")
+    """Entities of a text; for each its value, a hash that near copies of the text share, and the terms beside it."""
+    @F.pandas_udf(f"struct<spans:{_SPANS},seen:array<struct<entity:string,context:bigint,near:map<string,boolean>>>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             spans = entities(text)
             # near copies mostly share their smallest shingle hash
             context = int(run_hashes(word_hashes([text])[0], 5).min() >> np.uint64(1)) if spans else 0
-            seen = [{"entity": text[a:b], "context": context} for a, _, b in spans]
+            seen = [{"entity": text[a:b], "context": context, "near": nearby_terms(text, a, b)} for a, _, b in spans]
             rows.append(([{"start": a, "rank": r, "end": b} for a, r, b in spans], seen))
         return pd.DataFrame(rows, columns=["spans", "seen"])
 
@@ -111,22 +133,21 @@ def _terms(text: Column) -> Column:
 def revealing_terms(documents: DataFrame, found: DataFrame, disclosure: float, min_contexts: int) -> DataFrame:
     """(id, terms): for each document the terms in it that reveal some entity.
 
-    ``found`` has id, seen (entity, context) and terms of every text with an entity.  A term reveals an
-    entity if their pointwise mutual information is at least the share ``disclosure`` of the entity's
-    information content, however few texts hold the entity.  Copies of one document are no evidence:
-    unless the two stand together in at least ``min_contexts`` texts of different origin, each origin
-    counts once, while the term is counted in all documents.
+    ``found`` has id and seen (entity, context, near) of every text with an entity.  A term reveals an
+    entity if it stands beside it and their pointwise mutual information is at least the share ``disclosure``
+    of the entity's information content, however few texts hold the entity.  Copies of one document are no
+    evidence: unless the two stand together in at least ``min_contexts`` texts of different origin, each
+    origin counts once, while the term is counted in all documents.  With so little evidence any rare word may
+    stand there by chance.  So then only words written like names count, and only if they link
+    the entity to another text: they stand beside it in a second one, or also away from it.
     """
     total = documents.count()
-    rows = found.select("id", F.explode("seen").alias("s")).select("id", "s.*").distinct()
-    places = stored(rows.groupBy("entity").agg(
-        F.count_distinct("id").alias("n_entity"), F.bit_xor(F.xxhash64("id", "context")).alias("h1"),
-        F.bit_xor(F.xxhash64(F.lit(1), "id", "context")).alias("h2")), "entities")
+    rows = found.select("id", F.explode("seen").alias("s")).select("id", "s.*")
+    places = stored(rows.groupBy("entity").agg(F.count_distinct("id").alias("n_entity")), "entities")
     most = places.agg(F.max("n_entity")).first()[0]
     if most is None:
         return documents.sparkSession.createDataFrame([], "id bigint, terms array<string>")
-    # entities of the same texts reveal and are revealed alike, so a list of addresses counts as one
-    near = rows.join(places, "entity").select("id", "context", "n_entity", "h1", "h2").distinct()
+    near = rows.select("id", "entity", "context", F.explode("near").alias("term", "named"))
     holding = documents.select("id", F.explode(_terms(F.col("text"))).alias("term"))
     if not documents.groupBy("id").count().where("count > 1").isEmpty():
         holding = holding.distinct()
@@ -137,14 +158,15 @@ def revealing_terms(documents: DataFrame, found: DataFrame, disclosure: float, m
 
     counts = stored(holding.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"), F.min("id").alias("first"), F.max("id").alias("last"))
                     .where(F.col("n_term") <= reach(F.lit(most))), "terms")
-    own = found.select("id", F.explode("terms").alias("term")).distinct()
-    together = (own.join(counts, "term").join(near, "id").where(F.col("n_term") <= reach(F.col("n_entity")))
-                .groupBy("h1", "h2", "n_entity", "term", "n_term", "first", "last")
-                .agg(F.count_distinct("id").alias("n_both"), F.count_distinct("context").alias("contexts")))
-    joint = F.when(F.col("contexts") >= min_contexts, F.col("n_both")).otherwise(F.least("contexts", "n_both"))
+    together = (near.groupBy("entity", "term").agg(F.count_distinct("id").alias("n_both"), F.count_distinct("context").alias("contexts"),
+                                                   F.max("named").alias("named"))
+                .join(counts, "term").join(places, "entity").where(F.col("n_term") <= reach(F.col("n_entity"))))
+    proven = F.col("contexts") >= min_contexts
+    linked = F.col("named") & ((F.col("contexts") > 1) | (F.col("n_term") > F.col("n_both")))
+    joint = F.when(proven, F.col("n_both")).otherwise(F.least("contexts", "n_both"))
     information = F.log2(F.lit(float(total)) / F.col("n_entity"))
     shared = F.log2(F.lit(float(total)) * joint / (F.col("n_entity") * F.col("n_term")))
-    telling = stored(together.where((information > 0) & (shared >= disclosure * information))
+    telling = stored(together.where((proven | linked) & (information > 0) & (shared >= disclosure * information))
                      .select("term", "n_term", "first", "last").distinct(), "terms")
     # the first and last document are all that hold a term of at most two
     held = telling.where("n_term <= 2").select(F.explode(F.array_distinct(F.array("first", "last"))).alias("id"), "term")
@@ -163,9 +185,9 @@ def find_personal_data(documents: DataFrame, disclosure: float = 0.9, min_contex
     """
     docs = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id"))
     found = docs.select("id", "text", _found(F.col("text")).alias("f")).where(F.size("f.spans") > 0)
-    found = stored(found.select("id", "f.spans", "f.seen", _terms(F.col("text")).alias("terms")).distinct(), "personal")
+    found = stored(found.select("id", "f.spans", "f.seen").dropDuplicates(["id"]), "personal")
     terms = stored(revealing_terms(docs, found, disclosure, min_contexts), "personal")
-    base = found.select("id", F.col("spans").alias("base")).dropDuplicates(["id"])
+    base = found.select("id", F.col("spans").alias("base"))
     marked = docs.join(base.join(terms, "id", "full"), "id", "left").withColumns({
         "base": F.coalesce("base", F.array().cast(_SPANS)), "terms": F.coalesce("terms", F.array().cast("array<string>"))})
     return marked.select("doc_id", "text", "base", _with_terms(F.col("text"), F.col("base"), F.col("terms")).alias("spans"))

@@ -54,7 +54,11 @@ def test_terms_beside_an_address_seen_once_or_twice(documents):
     rows = [(i, f"ordinary words today and more text {i}") for i in range(3000)]
     rows += [(5000, "ordinary words today and Kestrelwing at eve@example.org"), (5001, "more text: Kestrelwing"),
              (5002, "today Ospreyfeather, max@example.org, more words"), (5003, "ordinary text by max@example.org and Ospreyfeather")]
-    found = find_personal_data(documents(rows)).where("doc_id >= 5000")
+    ordinary = {5004: "The orchestra rehearsed Shostakovich yesterday while volunteers repainted the lighthouse. Tickets: eve@example.net",
+                5005: "A lighthouse keeper and his dog", 5006: "Copied twice: Gannetfoot at leo@example.org",
+                5007: "Copied twice: Gannetfoot at leo@example.org"}
+    found = find_personal_data(documents(rows + list(ordinary.items()))).where("doc_id >= 5000")
     clean = {r["doc_id"]: r["clean"] for r in found.select("doc_id", redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
-    assert clean == {5000: "ordinary words today and [term] at [email]", 5001: "more text: [term]",
+    kept = {i: text.replace("eve@example.net", "[email]").replace("leo@example.org", "[email]") for i, text in ordinary.items()}
+    assert clean == kept | {5000: "ordinary words today and [term] at [email]", 5001: "more text: [term]",
                      5002: "today [term], [email], more words", 5003: "ordinary text by [email] and [term]"}
