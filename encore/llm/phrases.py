@@ -12,6 +12,7 @@ slot only cost some counting, as a last scan counts the phrases themselves.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ BLANKS = BREAKS | byte_set(" \t")
 SLOTS = 1 << 24
 _BITMAP = 1 << 15
 _NEVER = 255
+#: Counts that a task holds by hash, and by name for each length, before it hands them on.
+_HELD, _NAMED = 1 << 22, 1 << 20
 #: A part that makes up at least one in this many of all words is looked up in a table sent to every task.
 _COMMON = 10_000
 
@@ -66,47 +69,112 @@ def _tally(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, np.bincount(which, minlength=len(distinct)), which
 
 
+def _summed(tallies: Iterator[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The same (words, start, hashes, counts), with the counts of a task added up as far as ``_HELD`` of them allow."""
+    held: defaultdict[tuple[int, int], list] = defaultdict(list)
+    rows = 0
+    for words, start, hashes, n in tallies:
+        held[words, start].append((hashes, n))
+        rows += len(n)
+        if rows >= _HELD:
+            for key, parts in held.items():
+                hashes, n = map(np.concatenate, zip(*parts))
+                which, distinct = pd.factorize(hashes)
+                held[key] = [(distinct, np.bincount(which, n, len(distinct)).astype(np.int64))]
+            rows = sum(len(parts[0][1]) for parts in held.values())
+            if rows * 2 >= _HELD:
+                yield from ((*key, *parts[0]) for key, parts in held.items())
+                held.clear()
+                rows = 0
+    for key, parts in held.items():
+        hashes, n = map(np.concatenate, zip(*parts))
+        which, distinct = pd.factorize(hashes)
+        yield *key, distinct, np.bincount(which, n, len(distinct)).astype(np.int64)
+
+
 def _count_hashes(shared: Broadcast, step: int, shards: int, longest: int):
     """A task that counts, by hash, the phrases that are in their cycle at this step."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tallies(batches: Iterator[pa.RecordBatch]):
         since = shared.value
         for batch in batches:
             langs = string_hashes(batch.column("lang"))
             for chunk, carried in _runs(batch.column("text"), longest):
                 for length, (at, hashes, ready) in enumerate(_ends(chunk, langs, since, longest), 1):
                     due = (at >= carried) & (step < ready.astype(int) + shards)
-                    if due.any():
-                        found, n, which = _tally(hashes[due])
-                        start = np.zeros(len(found), np.int32)
-                        start[which] = ready[due]
-                        yield pa.record_batch([pa.array(np.full(len(n), length, np.int32)), pa.array(start),
-                                               pa.array(found.view(np.int64)), pa.array(n)], ["words", "start", "h", "n"])
+                    for start in np.flatnonzero(np.bincount(ready[due])):
+                        yield length, int(start), *_tally(hashes[due & (ready == start)])[:2]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, start, hashes, n in _summed(tallies(batches)):
+            yield pa.record_batch([pa.array(np.full(len(n), length, np.int32)), pa.array(np.full(len(n), start, np.int32)),
+                                   pa.array(hashes.view(np.int64)), pa.array(n)], ["words", "start", "h", "n"])
     return run
 
 
+class _Named:
+    """Counts of phrases by hash, each with its language and name, which are made only when it is first seen."""
+
+    def __init__(self) -> None:
+        self.hashes, self.n, self.row = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.names: list[pa.RecordBatch] = []
+
+    def add(self, hashes: np.ndarray, n: np.ndarray, name) -> None:
+        """Add the counts of distinct hashes; ``name`` gives the rows for those at the given places."""
+        place = np.searchsorted(self.hashes, hashes)
+        old = np.zeros(len(hashes), bool)
+        inside = place < len(self.hashes)
+        old[inside] = self.hashes[place[inside]] == hashes[inside]
+        self.n[place[old]] += n[old]
+        new = np.flatnonzero(~old)
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            row = np.arange(len(new)) + len(self.row)
+            for field, values in (("row", row), ("n", n[new]), ("hashes", hashes[new])):
+                setattr(self, field, np.insert(getattr(self, field), place[new], values))
+            self.names.append(name(new))
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """All counts so far, which are then forgotten."""
+        n = np.empty(len(self.n), np.int64)
+        n[self.row] = self.n
+        at = 0
+        for names in self.names:
+            yield names.append_column("n", pa.array(n[at:at + len(names)]))
+            at += len(names)
+        self.__init__()
+
+
 def _count_phrases(shared: Broadcast, longest: int):
     """A task that counts the phrases found frequent, by name; all words of a language count as phrase of length 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = shared.value
+        known = [_Named() for _ in range(longest)]
         for batch in batches:
-            names = batch.column("lang")
-            langs = string_hashes(names)
+            langs = batch.column("lang")
+            lang_hashes = string_hashes(langs)
             for chunk, carried in _runs(batch.column("text"), longest):
-                total = np.bincount(chunk.rows[carried:], minlength=len(names))
+                total = np.bincount(chunk.rows[carried:], minlength=len(langs))
                 rows = np.flatnonzero(total)
-                yield pa.record_batch([names.take(pa.array(rows)), pa.array([""] * len(rows), pa.string()),
+                yield pa.record_batch([langs.take(pa.array(rows)), pa.array([""] * len(rows), pa.string()),
                                        pa.array(np.zeros(len(rows), np.int32)), pa.array(total[rows])],
                                       ["lang", "phrase", "words", "n"])
-                for length, (at, hashes, _) in enumerate(_ends(chunk, langs, since, longest), 1):
+                for length, (at, hashes, _) in enumerate(_ends(chunk, lang_hashes, since, longest), 1):
                     due = (at >= carried) & (since[hashes & np.uint64(SLOTS - 1)] < _NEVER)
                     at = at[due]
                     found, n, which = _tally(hashes[due])
                     one = np.zeros(len(found), np.int64)
                     one[which] = at
-                    parts = [chunk.words.take(pa.array(one - back)) for back in range(length - 1, -1, -1)]
-                    yield pa.record_batch([names.take(pa.array(chunk.rows[one])), pc.binary_join_element_wise(*parts, " "),
-                                           pa.array(np.full(len(n), length, np.int32)), pa.array(n)],
-                                          ["lang", "phrase", "words", "n"])
+
+                    def name(new: np.ndarray) -> pa.RecordBatch:
+                        parts = [chunk.words.take(pa.array(one[new] - back)) for back in range(length - 1, -1, -1)]
+                        return pa.record_batch([langs.take(pa.array(chunk.rows[one[new]])), pc.binary_join_element_wise(*parts, " "),
+                                                pa.array(np.full(len(new), length, np.int32))], ["lang", "phrase", "words"])
+
+                    known[length - 1].add(found, n, name)
+                    if len(known[length - 1].n) >= _NAMED:
+                        yield from known[length - 1].rows()
+        for counts in known:
+            yield from counts.rows()
     return run
 
 
@@ -153,12 +221,15 @@ def frequent_phrases(documents: DataFrame, longest: int = 3, min_count: int = 10
         counted = spark.read.schema("h long, n long, step int, words int, start int").parquet(f"{root}/counts")
         shorter = counted.where(F.col("words") < longest)
         slots = _frequent_slots(shorter.where(F.col("step") == step), shorter.where(F.col("start") == step - shards + 1), min_count)
+        for past in range(step + 1):  # phrases whose cycle is over are settled; only the longest are looked at again
+            for words in range(1, longest):
+                remove_own_dir(spark, f"{root}/counts/step={past}/words={words}/start={step - shards + 1}")
         fresh = slots[since[slots] == _NEVER]
         since = since.copy()
         step += 1
         since[fresh] = step
         until = step + shards if len(fresh) else until
-    full = counted.where(F.col("words") == longest)
+    full = spark.read.schema(counted.schema).parquet(f"{root}/counts").where(F.col("words") == longest)
     since[_frequent_slots(full.limit(0), full, min_count)] = 0
     shared = spark.sparkContext.broadcast(since)
     named = texts.select("lang", "text").mapInArrow(_count_phrases(shared, longest), "lang string, phrase string, words int, n long")
