@@ -3,7 +3,7 @@
 1. Confirm recurring passages.  Two texts that share a window of words also share its anchor, the
    smallest hash among the shorter runs inside it.  So only windows whose anchor occurs in several
    documents are hashed and counted, and each recurring window gets its first document.
-2. Hand each document the passages of the first documents it shares windows with.
+2. Hand each document the single passages, from the first documents that hold them, that its windows stand in.
 3. Compile automata over those passages, one for each small batch of documents, and stream the batch through
    it.  A batch's automaton holds only what its documents can contain, so the work grows with the
    input, and every match compares the words themselves.
@@ -73,16 +73,18 @@ def _anchored_windows(text: Column, anchors: Column, size: int) -> Column:
 
 
 def _passages(text: Column, windows: Column, size: int) -> Column:
-    """The stretches of a text that its given windows cover, words joined by a space."""
-    @F.pandas_udf("array<string>")
+    """The stretches of a text that its given windows cover, words joined by a space, each with its windows."""
+    @F.pandas_udf("array<struct<text:string,windows:array<bigint>>>")
     def of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         out = []
         for text, keep, hashes in zip(texts, wanted, _hashed(list(texts))):
-            starts = np.flatnonzero(np.isin(_windows(hashes, size), keep))
+            found = _windows(hashes, size)
+            starts = np.flatnonzero(np.isin(found, keep))
             words = split_words(text, None)
             # windows that follow one another make one passage; others overlap without joining into new windows
             cuts = np.flatnonzero(np.diff(starts) > 1) + 1
-            out.append([b" ".join(words[run[0]:run[-1] + size]).decode() for run in np.split(starts, cuts) if len(run)])
+            out.append([{"text": b" ".join(words[run[0]:run[-1] + size]).decode(), "windows": found[run]}
+                        for run in np.split(starts, cuts) if len(run)])
         return pd.Series(out, dtype=object)
 
     return of(text, windows)
@@ -207,18 +209,22 @@ def drop_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     anchors = written(docs.select("id", _anchors(F.col("text"), size).alias("own")), "anchors").select("id", F.explode("own").alias("h"))
-    shared = anchors.join(recurring(anchors), "h").groupBy("id").agg(F.collect_set("h").alias("anchors"))
+    shared = written(anchors.join(recurring(anchors), "h").groupBy("id").agg(F.collect_set("h").alias("anchors")), "shared")
+    remove_own_dir(spark, f"{root}/anchors")
     windows = written(docs.join(shared, "id").select("id", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), size))
                                                      .alias("h")), "windows")
-    remove_own_dir(spark, f"{root}/anchors")
-    placed = written(windows.join(recurring(windows), "h").select("id", "h", "first"), "placed")
+    remove_own_dir(spark, f"{root}/shared")
+    origins = written(recurring(windows).groupBy("first").agg(F.collect_set("h").alias("windows")), "origins")
+    passages = written(docs.join(origins, docs["id"] == origins["first"])
+                       .select("first", F.posexplode(_passages(F.col("text"), F.col("windows"), size)).alias("place", "passage"))
+                       .select("first", "place", "passage.*"), "passages")
+    remove_own_dir(spark, f"{root}/origins")
+    homes = (passages.select(F.explode("windows").alias("h"), F.struct("first", "place").alias("home"))
+             .groupBy("h").agg(F.min("home").alias("home")))
+    wanted = written(windows.join(homes, "h").where("home.first < id").select("id", "home.*").distinct(), "wanted")
     remove_own_dir(spark, f"{root}/windows")
-    origins = placed.where("id = first").groupBy("id").agg(F.collect_set("h").alias("windows"))
-    owned = docs.join(origins, "id").select(
-        F.col("id").alias("first"), F.explode(_passages(F.col("text"), F.col("windows"), size)).alias("text"))
-    passages = written(owned.distinct(), "passages")
-    wanted = stored(placed.where("first < id").select("id", "first").distinct(), "passages")
-    remove_own_dir(spark, f"{root}/placed")
-    needed = wanted.join(passages, "first").groupBy("id").agg(F.collect_list(F.struct("first", "text")).alias("passages"))
+    needed = stored(wanted.join(passages.select("first", "place", "text").distinct(), ["first", "place"])
+                    .groupBy("id").agg(F.collect_list(F.struct("first", "text")).alias("passages")), "passages")
+    remove_own_dir(spark, root)
     result = docs.join(needed, "id", "left").select("doc_id", _without(F.col("id"), F.col("text"), F.col("passages"), size).alias("r"))
     return result.select("doc_id", "r.*")

@@ -36,6 +36,7 @@ def test_matches_brute_force(documents):
             cut = rng.randrange(len(passage) // 3)
             words += [f"own{rng.randrange(10**6)}" for _ in range(rng.randrange(9))] + passage[cut:]
         rows.append((doc, rng.choice([" ", "\n", "\t "]).join(words)))
+    rows.append((99, " ".join(" ".join(p) + f" gap{i}" for i, p in enumerate(shared))))  # every passage first stands here
     rows += [(150, "one " * 40), (151, "two " * 5 + "one " * 20), (139, rows[-1][1]), (152, rows[20][1])]
     got = sorted((tuple(r) for r in drop_repeated_passages(documents(rows)).collect()), key=str)
     assert got == sorted(brute(rows), key=str)
