@@ -17,6 +17,7 @@ from encore.plans import (
     privacy,
     quality,
     refresh,
+    reports,
     runs,
     staging,
     summaries,
@@ -24,7 +25,7 @@ from encore.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (summaries, refresh, runs, privacy, load_checks, staging, ingest, quality, activity, listening, approx, graphs, models)
+_MODULES = (summaries, refresh, runs, privacy, load_checks, staging, ingest, quality, activity, listening, reports, approx, graphs, models)
 
 
 def _public_jobs() -> dict[str, Job]:

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import activity, graphs, ingest, listening, load_checks, quality, refresh, summaries
+from encore.plans import activity, graphs, ingest, listening, load_checks, quality, refresh, reports, summaries
 from tests.oracle import assert_same_rows, duckdb_views, rows_of_duckdb, rows_of_spark
 
-MODULES = [summaries, quality, activity, listening, ingest, graphs, load_checks, refresh]
+MODULES = [summaries, quality, activity, listening, ingest, graphs, load_checks, refresh, reports]
 ORDERED = {"top_artists"}
 
 
