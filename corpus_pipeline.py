@@ -38,10 +38,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a benchmark item stands."""
+    """Drop the documents in which a benchmark item stands.
+
+    Items of fewer than five words, such as the name of a town, are no sign of a leak and drop nothing.
+    """
     shared_dir(spark)
-    found = decontaminate.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("matches") == 0).select(*docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")) >= 5)
+    found = decontaminate.benchmark_matches(docs.select(F.struct("*").alias("row"), "text"), items)
+    return found.where(F.size("matches") == 0).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
