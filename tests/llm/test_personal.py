@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from encore.llm import jobs
 from encore.llm.personal import KINDS, entities, find_personal_data, luhn, redact
 from tests.llm.conftest import ODD
 
@@ -34,6 +37,19 @@ def test_entities(text):
     assert entities(text) == plain(text)
 
 
+def test_counts_and_digest_per_document(documents, tmp_path):
+    rows = [(1, "ada@example.org and bob@example.org, 10.0.0.1"), (2, "4111 1111 1111 1111"), (3, "+49 30 1234567 or +49 30 7654321"),
+            (4, None), (5, "nothing"), (5, "one id, two texts: 1.2.3.4"), (None, "eve@example.org"), (None, "no id, 1.1.1.1 2.2.2.2")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.find_personal_data(documents([]).sparkSession, str(tmp_path))
+    want = []
+    for doc_id, text in rows:
+        spans = plain(text or "")
+        written = ",".join(f"{KINDS[rank]}:{start}:{end}" for start, rank, end in spans)
+        want.append((doc_id, *(sum(rank == r for _, rank, _ in spans) for r in range(4)), hashlib.sha256(written.encode()).hexdigest()))
+    assert Counter(tuple(r)[:6] for r in found.collect()) == Counter(want)
+
+
 def test_terms_that_reveal(documents):
     rows = list(ODD)
     for i in range(5):  # the nickname stands only beside the address, in different texts
