@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import matched_email
@@ -60,5 +60,7 @@ def churn_risk(replays: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7),
     if not 0 < stopped < n:
         return today.select("email", told, F.lit((stopped + 1) / (n + 2)).alias("risk"))
     model = Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-                             LogisticRegression(labelCol="stopped", regParam=0.001)]).fit(lesson)
-    return model.transform(today).select("email", told, vector_to_array("probability")[1].alias("risk"))
+                             LogisticRegression(labelCol="stopped", regParam=0.001)]).fit(lesson).stages[-1]
+    # written out, so that tasks get five numbers and not the fitted model with all that hangs on it
+    margin = reduce(Column.__add__, (F.col(c) * float(w) for c, w in zip(_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return today.select("email", told, (1 / (1 + F.exp(-margin))).alias("risk"))

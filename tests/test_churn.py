@@ -48,3 +48,10 @@ def test_few_plays(spark):
     assert churn_risk(spark.createDataFrame([], schema)).count() == 0
     one = churn_risk(spark.createDataFrame([("a@example.org", START)], schema), cutoff=START).collect()
     assert [(r.email, r.stopped, r.risk) for r in one] == [("a@example.org", None, 0.5)]
+
+
+def test_scoring_sends_no_model_to_tasks(spark, capsys):
+    risk = churn_risk(spark.createDataFrame(made_up_plays(4, 200), "user_email string, played_at timestamp"))
+    risk.explain("extended")
+    assert "UDF" not in capsys.readouterr().out
+    assert all(0 < r.risk < 1 for r in risk.collect())
