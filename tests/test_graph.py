@@ -98,3 +98,15 @@ def test_a_long_chain_is_one_component(spark):
     assert labels == {0, n}
     with pytest.raises(RuntimeError):
         component_links(chain, max_rounds=1)
+
+
+def test_pairs_are_counted_by_number(spark):
+    from encore.operators.graph import numbered_items, shared_group_pairs
+    sets = {"u": "abcd", "v": "acd", "w": "cd", "x": "e", "y": "ab"}
+    members = spark.createDataFrame([(u, i) for u, held in sets.items() for i in held], "u string, i string")
+    items = numbered_items(members, "i")
+    assert [r.i for r in items.orderBy("id").collect()] == list("abcde")
+    pairs = shared_group_pairs(members, items, "u", "i", 2)
+    assert all(kind == "bigint" for _, kind in pairs.dtypes)
+    got = {("abcde"[r.a - 1] + "abcde"[r.b - 1]): r.common for r in pairs.collect()}
+    assert got == {"ab": 2, "ac": 2, "ad": 2, "cd": 3}
