@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from encore.llm import phrases
@@ -85,6 +86,24 @@ def test_counts_and_top(spark):
     assert sorted(tuple(r) for r in collocations(df, top=3).collect()) == sorted(brute(rows, top=3))
 
 
+def test_no_phrase_starts_before_its_parts():
+    """Slots that other phrases took earlier must not let a longer phrase skip a part of its cycle."""
+    chunk = next(phrases.word_chunks(pa.array(["a b c"]), phrases.BLANKS, phrases.BREAKS))
+    langs = phrases.string_hashes(pa.array(["en"]))
+    since = np.full(1 << 16, 1, np.uint8)
+    since[phrases._slots(phrases.mix(phrases.string_hashes(chunk.words), langs[chunk.rows]), since)] = 3
+    assert [ready.tolist() for _, _, ready in phrases._ends(chunk, langs, since, 3)] == [[0, 0, 0], [3, 3], [3]]
+
+
+def test_phrases_that_share_slots_are_counted_in_full(spark):
+    rows = made_up_rows(7)
+    df = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    found, totals = count_all(rows, 3)
+    expected = {k: n for k, n in found.items() if n >= 10} | {(lang, ""): n for lang, n in totals.items() if n}
+    for slots in (16, 64):
+        assert {(r["lang"], r["phrase"]): r["n"] for r in frequent_phrases(df, slots=slots).collect()} == expected
+
+
 def test_empty_table_and_other_columns(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
     rows = [("en", "big deal", i, "h", 1) for i in range(12)]
