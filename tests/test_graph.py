@@ -110,3 +110,20 @@ def test_pairs_are_counted_by_number(spark):
     assert all(kind == "bigint" for _, kind in pairs.dtypes)
     got = {("abcde"[r.a - 1] + "abcde"[r.b - 1]): r.common for r in pairs.collect()}
     assert got == {"ab": 2, "ac": 2, "ad": 2, "cd": 3}
+
+
+def test_scores_pass_without_moving_the_links(spark):
+    from pyspark.sql import functions as F
+
+    from encore.operators.blocks import GroupBlocks
+    from encore.operators.graph import _flow
+    sets = spark.createDataFrame([([1, 2, 3],), ([2, 3],)], "ids array<bigint>")
+    links = GroupBlocks(sets.select(F.transform("ids", lambda i: F.struct(i.alias("node"))).alias("links")))
+    shares = spark.createDataFrame([(1, 1.0), (2, 10.0), (3, 100.0), (4, 5.0)], "node long, share double")
+    passed = links.pass_on(shares, _flow, "node long, flow double")
+    got = {r.node: r.flow for r in passed.groupBy("node").agg(F.sum("flow").alias("flow")).collect()}
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    links.close()
+    assert got == {1: 110.0, 2: 201.0, 3: 21.0}
+    before_links = plan.split("InMemoryTableScan")[0]
+    assert before_links.count("Exchange") == 0
