@@ -127,3 +127,12 @@ def test_scores_pass_without_moving_the_links(spark):
     assert got == {1: 110.0, 2: 201.0, 3: 21.0}
     before_links = plan.split("InMemoryTableScan")[0]
     assert before_links.count("Exchange") == 0
+
+
+def test_clusters_are_whole_whatever_part_is_searched_first(spark):
+    from encore.operators.graph import clusters_of_sets
+    rows = [[i, i + 1] for i in range(1, 30) if i != 15] * 2 + [[15, 16]]
+    sets = spark.createDataFrame([(r,) for r in rows], "ids array<bigint>")
+    for parts in ((1,), (2, 1), (8, 1)):
+        labels = {r.node: r.label for r in clusters_of_sets(sets, 2, parts).collect()}
+        assert labels == {i: 1 if i <= 15 else 16 for i in range(1, 31)}
