@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -119,3 +120,14 @@ def test_large_counts_stay_exact(spark):
         patch.setattr(phrases, "frequent_phrases", lambda *args: found)
         row = collocations(found).first()
     assert row["score"] == 1_000_000 * big * big // ((big + 7) * (big + 1))
+
+
+def test_counts_are_handed_on_in_small_batches():
+    """A task that hands on all its counts at once holds them several times over."""
+    words = " ".join(f"w{i}" for i in range(70_000))
+    batch = pa.record_batch([pa.array(["en"]), pa.array([words])], ["lang", "text"])
+    shared = SimpleNamespace(value=np.full(1 << 10, 255, np.uint8))
+    sent = list(phrases._count_hashes(shared, 0, 3, 1)(iter([batch])))
+    assert max(b.num_rows for b in sent) <= 1 << 16
+    assert sum(b.num_rows for b in sent) == 70_001
+    assert sum(sum(b.column("n").to_pylist()) for b in sent) == 140_000
