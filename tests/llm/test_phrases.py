@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -131,3 +132,17 @@ def test_counts_are_handed_on_in_small_batches():
     assert max(b.num_rows for b in sent) <= 1 << 16
     assert sum(b.num_rows for b in sent) == 70_001
     assert sum(sum(b.column("n").to_pylist()) for b in sent) == 140_000
+
+
+def test_counting_takes_little_memory():
+    """Several tasks share an executor, so each must stay small however many phrases its texts hold."""
+    words = " ".join(map(str, np.random.default_rng(3).integers(0, 1 << 40, 1_200_000)))
+    batch = pa.record_batch([pa.array(["en"]), pa.array([words])], ["lang", "text"])
+    shared = SimpleNamespace(value=np.ones(1 << 16, np.uint8))
+    tracemalloc.start()
+    try:
+        found = sum(b.num_rows for b in phrases._count_hashes(shared, 1, 3, 3)(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+    assert found > 3_500_000
